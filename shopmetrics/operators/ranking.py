@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.session import work_dir
+
 
 def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -28,19 +30,25 @@ def global_cumsum(df: DataFrame, order_by: list, weight: str | Column | None = N
     of the row itself, and ``total`` = the sum over all rows.
 
     ``order_by`` must be a total order (add a unique tie key) for a deterministic result.
+    The range-partitioned rows with their in-partition sums are checkpointed to the shared
+    checkpoint folder: range bounds come from a sample of rows whose arrival order varies
+    between runs, so both consumers (partition totals and the final join) must read one
+    materialised copy. The checkpoint also cuts the lineage for recovery.
     """
     spark = df.sparkSession
+    work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_cols(order_by)
     w_col = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    ranged = (df.withColumn("_w", w_col)
+    within = (df.withColumn("_w", w_col)
               .repartitionByRange(parts, *order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
-    within = ranged.withColumn(
-        "_cum_in", F.sum("_w").over(Window.partitionBy("_pid").orderBy(*order_cols)
-                                    .rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_cum_in", F.sum("_w").over(
+                  Window.partitionBy("_pid").orderBy(*order_cols)
+                  .rowsBetween(Window.unboundedPreceding, 0)))
+              .checkpoint(eager=True))
     # One row per range partition: its weight total, then the total of all earlier partitions.
-    part_totals = ranged.groupBy("_pid").agg(F.sum("_w").alias("_pt"))
+    part_totals = within.groupBy("_pid").agg(F.sum("_w").alias("_pt"))
     offsets = (part_totals
                .withColumn("_off", F.coalesce(F.sum("_pt").over(
                    Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
