@@ -24,10 +24,9 @@ def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def global_cumsum(df: DataFrame, order_by: list, weight: str | Column | None = None,
-                  out: str = "cum", total: str = "total", partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = running sum of ``weight`` (1 per row if None) in ``order_by`` order, inclusive
-    of the row itself, and ``total`` = the sum over all rows.
+def global_running(df: DataFrame, order_by: list, sums: dict, partitions: int | None = None) -> DataFrame:
+    """For each ``name -> weight`` in ``sums`` add ``name`` = running sum of weight in ``order_by``
+    order (inclusive of the row) and ``name + '_total'`` = its sum over all rows.
 
     ``order_by`` must be a total order (add a unique tie key) for a deterministic result.
     The range-partitioned rows with their in-partition sums are checkpointed to the shared
@@ -39,23 +38,35 @@ def global_cumsum(df: DataFrame, order_by: list, weight: str | Column | None = N
     work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _order_cols(order_by)
-    w_col = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    within = (df.withColumn("_w", w_col)
-              .repartitionByRange(parts, *order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_cum_in", F.sum("_w").over(
-                  Window.partitionBy("_pid").orderBy(*order_cols)
-                  .rowsBetween(Window.unboundedPreceding, 0)))
-              .checkpoint(eager=True))
-    # One row per range partition: its weight total, then the total of all earlier partitions.
-    part_totals = within.groupBy("_pid").agg(F.sum("_w").alias("_pt"))
-    offsets = (part_totals
-               .withColumn("_off", F.coalesce(F.sum("_pt").over(
-                   Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn(total, F.sum("_pt").over(Window.partitionBy())))
-    return (within.join(F.broadcast(offsets.select("_pid", "_off", total)), "_pid")
-            .withColumn(out, F.col("_off") + F.col("_cum_in"))
-            .drop("_pid", "_off", "_cum_in", "_w"))
+    frame = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df
+    for i, weight in enumerate(sums.values()):
+        staged = staged.withColumn(f"_w{i}", F.col(weight) if isinstance(weight, str) else weight)
+    staged = staged.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id())
+    for i in range(len(sums)):
+        staged = staged.withColumn(f"_in{i}", F.sum(f"_w{i}").over(frame))
+    within = staged.checkpoint(eager=True)
+    # One row per range partition: its totals, then the totals of all earlier partitions.
+    offsets = within.groupBy("_pid").agg(*[F.sum(f"_w{i}").alias(f"_pt{i}") for i in range(len(sums))])
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    keep = ["_pid"]
+    for i, name in enumerate(sums):
+        offsets = (offsets.withColumn(f"_off{i}", F.coalesce(F.sum(f"_pt{i}").over(earlier), F.lit(0)))
+                   .withColumn(f"{name}_total", F.sum(f"_pt{i}").over(Window.partitionBy())))
+        keep += [f"_off{i}", f"{name}_total"]
+    out = within.join(F.broadcast(offsets.select(*keep)), "_pid")
+    for i, name in enumerate(sums):
+        out = out.withColumn(name, F.col(f"_off{i}") + F.col(f"_in{i}"))
+    drop = ["_pid"] + [f"_{p}{i}" for i in range(len(sums)) for p in ("w", "in", "off")]
+    return out.drop(*drop)
+
+
+def global_cumsum(df: DataFrame, order_by: list, weight: str | Column | None = None,
+                  out: str = "cum", total: str = "total", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = running sum of ``weight`` (1 per row if None) in ``order_by`` order and
+    ``total`` = the sum over all rows (see ``global_running``)."""
+    res = global_running(df, order_by, {out: F.lit(1) if weight is None else weight}, partitions)
+    return res.withColumnRenamed(f"{out}_total", total)
 
 
 def global_rank(df: DataFrame, order_by: list, out: str = "position", total: str = "n",
