@@ -42,6 +42,8 @@ def duck(sf001):
 
 
 def _norm(v):
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
