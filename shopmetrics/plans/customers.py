@@ -68,11 +68,12 @@ def _snapshot(per_person: DataFrame) -> dt.datetime:
 def rfm_base(t: Tables) -> DataFrame:
     """Per person: last purchase, recency (days to snapshot), distinct orders, payment sum,
     mean payment row, from buyers x orders x payments (inner)."""
+    # One row per person, reused by the snapshot, both quantile passes and the final scoring.
     per_person = person_payments(t).groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("payment_value").alias("monetary"),
-        F.avg("payment_value").alias("avg_payment"))
+        F.avg("payment_value").alias("avg_payment")).persist()
     snapshot = _snapshot(per_person)
     snap = F.lit(snapshot.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return per_person.withColumn("recency", elapsed_days(F.col("last_purchase"), snap))

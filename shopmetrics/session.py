@@ -35,7 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "shopmetrics",
     AQE (set spark.sql.shuffle.partitions high, e.g. 4-8x the total cores, and let
     coalescing shrink it). The Spark UI stays off: batch jobs do not need it.
     """
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
