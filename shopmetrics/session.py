@@ -54,6 +54,10 @@ def ensure_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Work folders of local-mode sessions started without spark.checkpoint.dir, per application.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Shared folder for tables, models and checkpoints written by the jobs.
 
@@ -61,13 +65,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     local-mode session without that setting gets a fresh folder of its own, which is then
     registered as its checkpoint directory; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_WORK_DIRS.get(sc.applicationId)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write there")
         base = tempfile.mkdtemp(prefix="shopmetrics-")
-        spark.sparkContext.setCheckpointDir(base)
+        _LOCAL_WORK_DIRS[sc.applicationId] = base
+    if not sc.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(base.removeprefix("file:"), "checkpoints"))
     base = base.removeprefix("file:")
     return os.path.join(base, *parts) if parts else base
 
