@@ -315,3 +315,25 @@ def pca_projection(spark: SparkSession, data_dir: str, sample_size: int = 2500)
             .withColumn("pc", vector_to_array("pc"))
             .select("customer_unique_id", F.col("pc")[0].alias("pc1"), F.col("pc")[1].alias("pc2"),
                     F.col("cluster").cast("int").alias("cluster")))
+
+
+def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each person's latest order to the day after the latest order overall, with
+    their last purchase time (buyers joined to orders, all statuses)."""
+    t = Tables(spark, data_dir)
+    last = (t.buyers.select("customer_id", "customer_unique_id")
+            .join(t.orders.select("customer_id", "order_purchase_timestamp"), "customer_id")
+            .groupBy("customer_unique_id").agg(F.max("order_purchase_timestamp").alias("last_purchase")).persist())
+    snap = _snapshot(last)
+    snap_col = F.lit(snap.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return last.select("customer_unique_id", "last_purchase",
+                       elapsed_days(F.col("last_purchase"), snap_col).alias("recency_days"))
+
+
+CUSTOMER_RECENCY_SQL = """
+WITH l AS (SELECT b.customer_unique_id, max(o.order_purchase_timestamp) AS last_purchase
+           FROM shop_buyers b JOIN shop_orders o ON o.customer_id = b.customer_id GROUP BY 1)
+SELECT customer_unique_id, last_purchase,
+       floor(date_diff('microsecond', last_purchase, (SELECT max(last_purchase) + INTERVAL 1 DAY FROM l)) / 86400000000.0)::INTEGER AS recency_days
+FROM l
+"""

@@ -3,7 +3,7 @@ and the monthly revenue of the most frequent categories."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.dates import month_key
@@ -94,3 +94,21 @@ t AS (SELECT category FROM l GROUP BY 1 ORDER BY count(*) DESC, category LIMIT 5
 SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS month, l.category, sum(l.price) AS revenue
 FROM l JOIN t ON t.category = l.category JOIN shop_orders o ON o.order_id = l.order_id GROUP BY 1, 2
 """
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and line count (each line counted as an order row) per English category, ranked
+    by revenue (ties by category)."""
+    per = english_lines(Tables(spark, data_dir)).groupBy("category").agg(
+        F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    # One row per category: a small aggregate, so the ranking window is cheap.
+    w = Window.orderBy(F.desc("revenue"), F.asc("category"))
+    return per.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", "category", "revenue", "lines")
+
+
+CATEGORY_REVENUE_SQL = """
+SELECT row_number() OVER (ORDER BY sum(l.price) DESC, n.product_category_name_english)::INTEGER AS rank,
+       n.product_category_name_english AS category, sum(l.price) AS revenue, count(*)::BIGINT AS lines
+FROM shop_order_lines l JOIN shop_products p ON p.product_id = l.product_id
+JOIN category_names n ON n.product_category_name = p.product_category_name GROUP BY 2
+"""

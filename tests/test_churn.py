@@ -12,6 +12,7 @@ CASES = [
     (c.churn_histograms, c.CHURN_HISTOGRAMS_SQL, ["measure", "bin_left"]),
     (c.tenure_quartiles, c.TENURE_QUARTILES_SQL, ["Churn"]),
     (c.account_corr, c.ACCOUNT_CORR_SQL, ["col_a", "col_b"]),
+    (c.churn_class_balance, c.CHURN_CLASS_BALANCE_SQL, ["Churn"]),
     (c.churn_features, c.CHURN_FEATURES_SQL, ["customerID"]),
     (e.roc_points, e.ROC_POINTS_SQL, ["threshold"]),
     (e.pr_points, e.PR_POINTS_SQL, ["threshold"]),

@@ -13,6 +13,7 @@ CASES = [
     (c.rfm_segments, c.RFM_SEGMENTS_SQL, ["segment"]),
     (c.purchase_history, c.PURCHASE_HISTORY_SQL, ["customer_unique_id", "order_id", "product_id"]),
     (c.rfm_log_features, c.RFM_LOG_FEATURES_SQL, ["customer_unique_id"]),
+    (c.customer_recency, c.CUSTOMER_RECENCY_SQL, ["customer_unique_id"]),
 ]
 
 

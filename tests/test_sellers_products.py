@@ -14,6 +14,7 @@ CASES = [
     (s.seller_health, s.SELLER_HEALTH_SQL, ["rank"]),
     (p.category_kpis, p.CATEGORY_KPIS_SQL, ["category"]),
     (p.top_products, p.TOP_PRODUCTS_SQL, ["rank"]),
+    (p.category_revenue, p.CATEGORY_REVENUE_SQL, ["rank"]),
     (p.category_price_freight, p.CATEGORY_PRICE_FREIGHT_SQL, ["metric", "rank"]),
     (p.monthly_top5_categories, p.MONTHLY_TOP5_CATEGORIES_SQL, ["month", "category"]),
 ]
