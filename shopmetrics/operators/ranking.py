@@ -109,6 +109,44 @@ def percentile_values(df: DataFrame, value: str | Column, probs: list[float]) ->
     return [row[f"p{i}"] for i in range(len(probs))]
 
 
+def grouped_percentiles(df: DataFrame, group: str, value: str, probs: list[float],
+                        partitions: int | None = None) -> DataFrame:
+    """Exact interpolated percentiles of ``value`` per ``group`` (nulls skipped), for a small
+    number of groups (e.g. several columns stacked as (column, value) rows) in ONE sort.
+
+    Rows are ordered by (group, value); a group's positions are the global running count
+    minus the rows of all earlier groups. Columns: group, n, p0, p1, ..."""
+    counts = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+              .where(F.col("v").isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")))
+    cum = global_running(counts, ["g", "v"], {"cum_end": F.col("c")}, partitions)
+    sizes = counts.groupBy("g").agg(F.sum("c").alias("n"))
+    starts = sizes.withColumn("start", F.coalesce(F.sum("n").over(
+        Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = (cum.join(F.broadcast(starts), "g")
+             .withColumn("last_pos", F.col("cum_end") - F.col("start") - 1)
+             .withColumn("first_pos", F.col("last_pos") - F.col("c") + 1))
+    aggs = [F.max("n").alias("n")]
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        aggs.append(F.max(F.when((F.col("first_pos") <= lo) & (lo <= F.col("last_pos")), F.col("v"))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when((F.col("first_pos") <= hi) & (hi <= F.col("last_pos")), F.col("v"))).alias(f"_hi{i}"))
+        aggs.append(F.max(h - lo).alias(f"_fr{i}"))
+    picked = local.groupBy("g").agg(*aggs)
+    return picked.select(
+        F.col("g").alias(group), "n",
+        *[(F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"p{i}")
+          for i in range(len(probs))])
+
+
+def column_percentiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact percentiles of several numeric columns with one distributed sort; small result."""
+    stacked = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "_col", "_val")
+    rows = {r["_col"]: r for r in grouped_percentiles(stacked, "_col", "_val", probs).collect()}
+    return {c: ([rows[c][f"p{i}"] for i in range(len(probs))] if c in rows else [None] * len(probs))
+            for c in columns}
+
+
 def top_k(df: DataFrame, k: int, order_by: list, rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order_by`` order with a 1-based rank (TakeOrderedAndProject: each
     task keeps only its k best rows, so only k rows per task cross the shuffle)."""

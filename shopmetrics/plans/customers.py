@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.dates import day_key, elapsed_days
 from shopmetrics.functions.numeric import bin_by_edges, md5_order_key
-from shopmetrics.operators.ranking import global_rank, percentile_values, top_k
+from shopmetrics.operators.ranking import column_percentiles, global_rank, top_k
 from shopmetrics.plans.common import person_payments
 from shopmetrics.sources.tables import Tables
 
@@ -88,8 +88,8 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     base = rfm_base(t).select("customer_unique_id", "recency", "frequency", "monetary")
-    r_edges = percentile_values(base, "recency", QUINTILES)
-    m_edges = percentile_values(base, "monetary", QUINTILES)
+    edges = column_percentiles(base, ["recency", "monetary"], QUINTILES)
+    r_edges, m_edges = edges["recency"], edges["monetary"]
     ranked = global_rank(base, ["frequency", "customer_unique_id"], out="position", total="n")
     f_edges = [F.lit(1.0) + (F.col("n") - 1) * F.lit(p) for p in QUINTILES]  # percentiles of 1..n
     scored = (ranked

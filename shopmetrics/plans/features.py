@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.dates import elapsed_days, weekday_index
 from shopmetrics.functions.numeric import ratio
-from shopmetrics.operators.ranking import percentile_values
+from shopmetrics.operators.ranking import column_percentiles, percentile_values
 from shopmetrics.session import work_dir
 from shopmetrics.sources.tables import Tables
 
@@ -86,11 +86,8 @@ def standardise(df: DataFrame, cols: list[str]) -> DataFrame:
 def build_customer_features(t: Tables) -> DataFrame:
     """Median-imputed, standardised customer features (not yet written)."""
     values = customer_feature_values(t).persist()
-    fills = {}
-    for c in ("AvgReview", "AvgDelivery", "AvgDelay"):
-        if values.where(F.col(c).isNull()).limit(1).count():
-            fills[c] = percentile_values(values, c, [0.5])[0]
-    filled = values.fillna({c: v for c, v in fills.items() if v is not None})
+    medians = column_percentiles(values, ["AvgReview", "AvgDelivery", "AvgDelay"], [0.5])
+    filled = values.fillna({c: v[0] for c, v in medians.items() if v[0] is not None})
     return standardise(filled, CUSTOMER_FEATURES).select("customer_unique_id", *CUSTOMER_FEATURES)
 
 

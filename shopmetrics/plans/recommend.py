@@ -26,11 +26,13 @@ STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "i
 def item_neighbors_counts(spark: SparkSession, data_dir: str, top: int = 500, k: int = 10) -> DataFrame:
     """For the ``top`` most purchased names, the ``k`` other top names with the highest cosine
     of per-user purchase counts (ties by name; names with no shared user have similarity 0)."""
-    g = grocery_rows(Tables(spark, data_dir)).select("user_id", "product_name")
-    popular = top_k(g.groupBy("product_name").agg(F.count(F.lit(1)).alias("n")), top,
-                    [F.desc("n"), F.asc("product_name")]).select("product_name")
-    vectors = (g.join(F.broadcast(popular), "product_name", "left_semi")
-               .groupBy("user_id", "product_name").agg(F.count(F.lit(1)).cast("double").alias("c")))
+    g = grocery_rows(Tables(spark, data_dir))
+    # One scan of the grocery rows: purchase counts per (user, name), reused for popularity and vectors.
+    counts = g.groupBy("user_id", "product_name").agg(F.count(F.lit(1)).cast("double").alias("c")).persist()
+    totals = counts.groupBy("product_name").agg(F.sum("c").alias("n"))
+    popular = top_k(totals, top, [F.desc("n"), F.asc("product_name")]).select("product_name").persist()
+    # ``top`` names at most: a bounded broadcast.
+    vectors = counts.join(F.broadcast(popular), "product_name", "left_semi")
     sims = cosine_pairs(vectors, "user_id", "product_name", "c")
     # Zero-similarity fill: a name with fewer than k positive neighbours takes further names
     # in name order; the first k + ... names always hold enough of them (bounded: 2k names).
