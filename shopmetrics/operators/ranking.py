@@ -119,7 +119,8 @@ def grouped_percentiles(df: DataFrame, group: str, value: str, probs: list[float
     counts = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
               .where(F.col("v").isNotNull()).groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")))
     cum = global_running(counts, ["g", "v"], {"cum_end": F.col("c")}, partitions)
-    sizes = counts.groupBy("g").agg(F.sum("c").alias("n"))
+    # Group sizes from the materialised running sums (one row per group).
+    sizes = cum.groupBy("g").agg(F.sum("c").alias("n"))
     starts = sizes.withColumn("start", F.coalesce(F.sum("n").over(
         Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     local = (cum.join(F.broadcast(starts), "g")
