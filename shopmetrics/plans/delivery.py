@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.numeric import ratio
 from shopmetrics.plans.common import DELIVERY_ROWS_SQL, delivery_rows, with_order_days
 from shopmetrics.sources.tables import Tables
 

@@ -58,3 +58,19 @@ def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not runs:
         raise FileNotFoundError(f"mart {name} has no published version under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/run={runs[-1]}")
+
+
+def lookup(spark: SparkSession, root: str, name: str, key: str, value, order_by: list | None = None,
+           limit: int | None = None) -> DataFrame:
+    """Rows of a mart for one key value. Marts laid out by the key keep the value in a few row
+    groups, so the pushed-down equality filter skips the rest of the files."""
+    from pyspark.sql import functions as F
+    df = read_mart(spark, root, name).where(F.col(key) == F.lit(value))
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(limit) if limit else df
+
+
+def lookup_many(spark: SparkSession, root: str, name: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of a mart for every key in a DataFrame of keys (semi-join; no key list on the driver)."""
+    return read_mart(spark, root, name).join(keys.select(key).distinct(), key, "left_semi")

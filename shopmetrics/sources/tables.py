@@ -89,6 +89,31 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Read one raw table from CSV with a header, using the declared schema (no inference).
+    Unparsable values become null (PERMISSIVE mode), like a lenient cast."""
+    return (spark.read.schema(RAW_SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", timestamp_format).csv(path))
+
+
+def lenient_timestamp(name: str, fmt: str | None = None):
+    """Text column ``name`` to TIMESTAMP_NTZ, null when it does not parse."""
+    if fmt:
+        return F.try_to_timestamp(F.col(name), F.lit(fmt)).cast("timestamp_ntz")
+    return F.expr(f"try_cast(`{name}` AS TIMESTAMP_NTZ)")
+
+
+def resolve_data_dir(spark: SparkSession, candidates: list[str], probe: str = "shop_orders") -> str:
+    """The first folder that holds ``<probe>.parquet`` (for example the full data, then a sample)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in candidates:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, probe))
+        if path.getFileSystem(conf).exists(path):
+            return folder
+    raise FileNotFoundError(f"none of {candidates} holds {probe}.parquet")
+
+
 def dedupe(df: DataFrame, name: str) -> DataFrame:
     """Drop exact repeated rows of a raw table (see module docstring)."""
     keys = ROW_IDENTITY.get(name)

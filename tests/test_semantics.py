@@ -168,3 +168,30 @@ def test_value_counts_pivot_regression_describe(spark):
         frames.tier("r", [(0.6, "High"), (0.4, "Medium")], "Low").alias("t")).collect()
     assert [r["t"] for r in tiers] == ["High", "Medium", "Low"]
 
+
+
+def test_marts_publish_lookup_and_versions(spark, tmp_path):
+    from shopmetrics.sources import marts
+    root = str(tmp_path / "marts")
+    df = spark.createDataFrame([(f"p{i % 7}", i) for i in range(40)], "person string, v int")
+    first = marts.new_run_id()
+    assert marts.publish(df, root, "history", first, layout_key="person") == 40
+    assert marts.published_versions(spark, root, "history") == [first]
+    rows = marts.lookup(spark, root, "history", "person", "p3", order_by=["v"], limit=2).collect()
+    assert [r["v"] for r in rows] == [3, 10]
+    keys = spark.createDataFrame([("p1",), ("p2",)], "person string")
+    assert marts.lookup_many(spark, root, "history", keys, "person").count() == 12
+    second = marts.new_run_id()
+    marts.publish(df.where("v < 5"), root, "history", second)
+    assert marts.read_mart(spark, root, "history").count() == 5 and second > first
+
+
+def test_csv_reader_and_lenient_timestamps(spark, tmp_path):
+    from shopmetrics.sources.tables import lenient_timestamp, read_csv_table
+    path = tmp_path / "cats.csv"
+    # Made-up category names.
+    path.write_text("product_category_name,product_category_name_english\nalpha,Alpha\nbeta,Beta\n")
+    assert read_csv_table(spark, str(path), "category_names").count() == 2
+    df = spark.createDataFrame([("2024-01-02 03:04:05",), ("not a time",)], "t string")
+    got = [r["x"] for r in df.select(lenient_timestamp("t").alias("x")).collect()]
+    assert got[0] == dt.datetime(2024, 1, 2, 3, 4, 5) and got[1] is None
