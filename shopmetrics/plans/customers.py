@@ -4,6 +4,7 @@ buyers, purchase history, and clustering / projection of standardised RFM featur
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -257,17 +258,21 @@ def _assembled(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=RFM_FEATURES, outputCol="features").transform(features)
 
 
-def fit_best_kmeans(points: DataFrame, k: int, starts: int, seed0: int = 42, max_iter: int = 50):
-    """Fit k-means from ``starts`` seeds and keep the model of least within-cluster sum of squares.
+def fit_best_kmeans(points: DataFrame, k: int, starts: int, seed0: int = 42, max_iter: int = 50,
+                    concurrency: int = 4):
+    """Fit k-means from ``starts`` seeds and keep the model of least within-cluster sum of squares
+    (ties: lowest seed).
 
-    Each fit is MLlib's distributed Lloyd iteration over the cached points."""
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed0 + s, maxIter=max_iter, featuresCol="features").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best
+    Each fit is MLlib's distributed Lloyd iteration over the cached points; fits are submitted
+    from a few driver threads so their small jobs share the cluster instead of queueing."""
+    def fit(seed):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
+        return model.summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        results = list(pool.map(fit, [seed0 + s for s in range(starts)]))
+    cost, _, model = min(results, key=lambda r: (r[0], r[1]))
+    return model, cost
 
 
 def person_clusters(spark: SparkSession, data_dir: str, k: int = 4, starts: int = 20) -> DataFrame:

@@ -88,3 +88,40 @@ def test_reorder_models_metrics(spark, sf001):
 
 def test_stream_path_of_single_file(sf001):
     assert stream.stream_path(f"{sf001}/shop_orders.parquet").endswith("shop_orders.parque[t]")
+
+
+def test_refresh_publishes_every_mart(spark, sf001, tmp_path):
+    from shopmetrics.plans import refresh
+    from shopmetrics.sources import marts
+    root = str(tmp_path / "marts")
+    assert len(refresh.missing_marts(spark, root)) == 20
+    out = {r["mart"]: r["row_count"] for r in refresh.refresh_if_missing(spark, sf001, root).collect()}
+    assert set(out) == set(refresh.MARTS) and len(out) == 20
+    assert refresh.missing_marts(spark, root) == [] and refresh.refresh_if_missing(spark, sf001, root) is None
+    assert marts.read_mart(spark, root, "executive_kpis").count() == out["executive_kpis"] == 1
+    assert out["monthly_sales"] == refresh.MARTS["monthly_sales"][0](spark, sf001).count()
+
+
+def test_churn_models_train_score_explain(spark, sf001):
+    from shopmetrics.plans import churn_models as cm
+    m = cm.churn_model_training(spark, sf001).toPandas().set_index("model")
+    assert list(m.index) == cm.MODEL_NAMES
+    assert ((m[["accuracy", "precision", "recall", "f1", "auc"]] >= 0) & (m[["accuracy", "precision", "recall", "f1", "auc"]] <= 1)).all().all()
+    assert (m.auc > 0.6).all()
+    scored = cm.churn_scoring(spark, sf001).toPandas()
+    assert len(scored) == 500 and scored.churn_probability.between(0, 1).all()
+    assert scored.risk_factors.map(len).max() <= 3 and scored.protective_factors.map(len).max() <= 3
+    attrib = cm.churn_attribution(spark, sf001).toPandas()
+    assert list(attrib["rank"]) == list(range(1, len(attrib) + 1)) and (attrib.mean_abs_contribution >= 0).all()
+    examples = cm.risk_examples(spark, sf001).toPandas()
+    assert set(examples.kind) <= {"high_risk", "low_risk"}
+
+
+def test_oversampling_balances_classes(spark, sf001):
+    from shopmetrics.plans import churn_models as cm
+    rows = cm.churn_oversampled(spark, sf001).toPandas()
+    counts = rows.groupby("Churn").size()
+    assert counts[0] == counts[1]
+    real = rows[rows.synthetic == 0]
+    synth = rows[rows.synthetic == 1]
+    assert len(synth) > 0 and synth.tenure.between(real.tenure.min(), real.tenure.max()).all()
