@@ -67,11 +67,15 @@ class FactorModel:
         return self._score(pairs).select("user", "item", "predicted")
 
     def save(self, path: str) -> None:
-        self.als.write().overwrite().save(os.path.join(path, "als"))
-        self.user_bias.write.mode("overwrite").parquet(os.path.join(path, "user_bias"))
-        self.item_bias.write.mode("overwrite").parquet(os.path.join(path, "item_bias"))
-        self.users.write.mode("overwrite").parquet(os.path.join(path, "users"))
-        self.items.write.mode("overwrite").parquet(os.path.join(path, "items"))
+        """Save to a new folder (existing output is never replaced); the mean is written last."""
+        self.als.write().save(os.path.join(path, "als"))
+        for name, df in (("user_bias", self.user_bias), ("item_bias", self.item_bias), ("users", self.users),
+                         ("items", self.items)):
+            df.write.mode("errorifexists").parquet(os.path.join(path, name))
+        spark = self.user_bias.sparkSession
+        spark.createDataFrame([(float(self.mu), float(self.scale[0]), float(self.scale[1]))],
+                              "mu double, lo double, hi double").write.mode("errorifexists").parquet(
+            os.path.join(path, "params"))
 
 
 def _index(df: DataFrame, col: str, out: str) -> DataFrame:

@@ -8,6 +8,7 @@ runtime sizes rather than guesses.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -78,6 +79,34 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the work folder for one run of one job."""
-    return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+def new_run_id() -> str:
+    """Sortable id of one run: UTC timestamp then a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def new_run_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh ``run=<id>`` folder below the work folder. Jobs write new runs next to old ones
+    and never overwrite or delete earlier output."""
+    return work_dir(spark, *parts, f"run={new_run_id()}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def latest_run_dir(spark: SparkSession, *parts: str, marker: str) -> str | None:
+    """The newest ``run=<id>`` folder below the work folder that contains ``marker`` (a file
+    written last, so its presence means the run completed); None when there is none."""
+    base = work_dir(spark, *parts)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("run="))
+    for name in reversed(runs):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/{marker}")):
+            return f"{base}/{name}"
+    return None

@@ -9,14 +9,11 @@ the storage owner, not to the job.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmetrics.session import new_run_id
 
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+__all__ = ["new_run_id", "publish", "published_versions", "read_mart", "lookup", "lookup_many"]
 
 
 def _fs(spark: SparkSession, path: str):

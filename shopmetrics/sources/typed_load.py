@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.session import work_dir
+from shopmetrics.session import new_run_dir
 from shopmetrics.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw
 
 
@@ -33,7 +33,8 @@ def typed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_typed_sources(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write ``out_dir/typed/<table>`` and ``out_dir/quarantine/<table>``; return per-source counts."""
+    """Write ``out_dir/typed/<table>`` and ``out_dir/quarantine/<table>`` (new folders; existing
+    output is never replaced); return per-source counts."""
     rows = []
     for name in RAW_TABLES:
         df = typed(spark, data_dir, name)
@@ -43,8 +44,8 @@ def load_typed_sources(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         distinct = distinct.persist()
         good = distinct.where(F.col("_reason") == "").drop("_reason")
         bad = distinct.where(F.col("_reason") != "").withColumnRenamed("_reason", "quarantine_reason")
-        good.write.mode("overwrite").parquet(os.path.join(out_dir, "typed", name))
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", name))
+        good.write.mode("errorifexists").parquet(os.path.join(out_dir, "typed", name))
+        bad.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine", name))
         read = df.count()
         written = spark.read.parquet(os.path.join(out_dir, "typed", name)).count()
         quarantined = spark.read.parquet(os.path.join(out_dir, "quarantine", name)).count()
@@ -55,8 +56,8 @@ def load_typed_sources(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load into the work folder; one row of counts per source table."""
-    return load_typed_sources(spark, data_dir, work_dir(spark, "typed_sources"))
+    """Typed load into a new run folder of the work folder; one row of counts per source table."""
+    return load_typed_sources(spark, data_dir, new_run_dir(spark, "typed_sources"))
 
 
 def _sql_for(name: str) -> str:

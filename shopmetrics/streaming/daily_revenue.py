@@ -4,22 +4,24 @@ Rows of either stream may arrive in any order and arbitrarily late (a payment be
 order, an order months after its day), so no watermark can ever close a day. Each micro-batch
 therefore:
 
-1. lands its de-duplicated rows under ``<root>/landing/<kind>/batch=<id>`` (overwritten on a
-   replay of the same batch id, so a restart never duplicates rows), orders partitioned by
-   purchase date;
+1. lands its de-duplicated rows in a new folder ``<root>/landing/<kind>/batch=<id>-<attempt>``
+   (orders partitioned by purchase date); a replayed batch lands again under a new attempt, and
+   every read de-duplicates, so replays never double-count;
 2. finds the purchase dates it touches (its own orders, and the landed orders of its
    payments);
-3. recomputes only those dates from everything landed and overwrites just those date
-   partitions of ``<root>/daily``.
+3. recomputes only those dates from everything landed and appends them as version ``<id>`` to
+   ``<root>/daily``; readers take the newest version of each date.
 
-The stream checkpoint keeps source progress, so stopping and restarting neither loses nor
-repeats input. The final table equals the batch computation over the same rows.
+Nothing is overwritten or deleted. The stream checkpoint keeps source progress, so stopping
+and restarting neither loses nor repeats input, and the final table equals the batch
+computation over the same rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from shopmetrics.session import work_dir
 from shopmetrics.sources.tables import RAW_SCHEMAS, table_path
 
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
+LANDED_ORDERS = "order_id string, batch string, purchase_date date"
+LANDED_PAYMENTS = ("order_id string, payment_sequential int, payment_type string, payment_installments int, "
+                   "payment_value double, batch string")
 
 
 def stream_path(path: str) -> str:
@@ -37,46 +42,35 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _read_landed(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if os.path.exists(path) else None
-
-
 def _process_batch(root: str):
-    orders_dir, payments_dir = os.path.join(root, "landing", "orders"), os.path.join(root, "landing", "payments")
-    daily_dir = os.path.join(root, "daily")
+    orders_dir, payments_dir = f"{root}/landing/orders", f"{root}/landing/payments"
+    daily_dir = f"{root}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = uuid.uuid4().hex[:8]
         batch = batch.persist()
         orders = (batch.where(F.col("kind") == "o")
                   .select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
                   .dropDuplicates(["order_id"]))
         pays = batch.where(F.col("kind") == "p").select(*PAYMENT_COLUMNS).dropDuplicates()
-        orders.write.mode("overwrite").partitionBy("purchase_date").parquet(os.path.join(orders_dir, f"batch={batch_id}"))
-        pays.write.mode("overwrite").parquet(os.path.join(payments_dir, f"batch={batch_id}"))
-        all_orders = _read_landed(spark, orders_dir)
-        all_pays = _read_landed(spark, payments_dir)
-        if all_orders is None:
-            batch.unpersist()
-            return
-        touched = orders.select("purchase_date")
-        if all_pays is not None:
-            touched = touched.unionByName(
-                all_orders.join(pays.select("order_id").distinct(), "order_id", "left_semi").select("purchase_date"))
+        orders.write.partitionBy("purchase_date").parquet(f"{orders_dir}/batch={batch_id}-{attempt}")
+        pays.write.parquet(f"{payments_dir}/batch={batch_id}-{attempt}")
+        all_orders = spark.read.schema(LANDED_ORDERS).parquet(orders_dir).select("order_id", "purchase_date")
+        all_pays = spark.read.schema(LANDED_PAYMENTS).parquet(payments_dir).select(*PAYMENT_COLUMNS)
+        touched = orders.select("purchase_date").unionByName(
+            all_orders.join(pays.select("order_id").distinct(), "order_id", "left_semi").select("purchase_date"))
         touched = touched.distinct()
+        # Dates touched by one micro-batch: a bounded broadcast.
         day_orders = (all_orders.join(F.broadcast(touched), "purchase_date", "left_semi")
-                      .select("order_id", "purchase_date").dropDuplicates(["order_id"]))
+                      .dropDuplicates(["order_id"]))
         per_day = day_orders.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders"))
-        if all_pays is not None:
-            distinct_pays = all_pays.select(*PAYMENT_COLUMNS).dropDuplicates()
-            revenue = (day_orders.join(distinct_pays, "order_id")
-                       .groupBy("purchase_date").agg(F.sum("payment_value").alias("revenue")))
-            per_day = per_day.join(revenue, "purchase_date", "left")
-        else:
-            per_day = per_day.withColumn("revenue", F.lit(None).cast("double"))
-        (per_day.select("orders", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "purchase_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_date").parquet(daily_dir))
+        revenue = (day_orders.join(all_pays.dropDuplicates(), "order_id")
+                   .groupBy("purchase_date").agg(F.sum("payment_value").alias("revenue")))
+        (per_day.join(revenue, "purchase_date", "left")
+         .select("purchase_date", "orders", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+                 F.lit(batch_id).cast("long").alias("version"))
+         .write.mode("append").parquet(daily_dir))
         batch.unpersist()
 
     return handle
@@ -102,7 +96,11 @@ def run_daily_revenue_stream(spark: SparkSession, orders_path: str, payments_pat
 
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "daily")).select("purchase_date", "orders", "revenue")
+    """The maintained table: the newest version of every date."""
+    versions = spark.read.parquet(f"{root}/daily")
+    latest = versions.groupBy("purchase_date").agg(
+        F.max_by(F.struct("orders", "revenue"), "version").alias("r"))
+    return latest.select("purchase_date", "r.orders", "r.revenue")
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
