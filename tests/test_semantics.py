@@ -195,3 +195,23 @@ def test_csv_reader_and_lenient_timestamps(spark, tmp_path):
     df = spark.createDataFrame([("2024-01-02 03:04:05",), ("not a time",)], "t string")
     got = [r["x"] for r in df.select(lenient_timestamp("t").alias("x")).collect()]
     assert got[0] == dt.datetime(2024, 1, 2, 3, 4, 5) and got[1] is None
+
+
+def test_operators_with_a_hot_key(spark):
+    # A third of the rows share one value / one group; results must equal plain computations.
+    vals = [7.0] * 100 + [float(i) for i in range(200)]
+    df = spark.createDataFrame([(v, f"k{i:04d}") for i, v in enumerate(vals)], "v double, id string")
+    xs = sorted(vals)
+    probs = [0.1, 1 / 3, 0.5, 0.9]
+    row = exact_percentiles(df, "v", probs).first()
+    for i, p in enumerate(probs):
+        h = (len(xs) - 1) * p
+        lo, hi = math.floor(h), math.ceil(h)
+        assert abs(row[f"p{i}"] - (xs[lo] + (h - lo) * (xs[hi] - xs[lo]))) < 1e-9
+    ranked = global_rank(df, ["v", "id"], out="pos", total="n").orderBy("pos").collect()
+    assert [(r["v"], r["id"]) for r in ranked] == sorted((v, f"k{i:04d}") for i, v in enumerate(vals))
+    from shopmetrics.operators.pairs import pair_counts
+    baskets = [("hot", f"i{j}") for j in range(30)] + [(f"o{j}", "i1") for j in range(5)] + [(f"o{j}", "i2") for j in range(5)]
+    pairs = {(r["item_a"], r["item_b"]): r["orders"] for r in pair_counts(
+        spark.createDataFrame(baskets + baskets[:3], "order_id string, item string"), "order_id", "item").collect()}
+    assert len(pairs) == 30 * 29 // 2 and pairs[("i1", "i2")] == 6 and pairs[("i0", "i1")] == 1
