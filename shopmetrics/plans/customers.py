@@ -17,6 +17,7 @@ from shopmetrics.functions.dates import day_key, elapsed_days
 from shopmetrics.functions.numeric import bin_by_edges, md5_order_key
 from shopmetrics.operators.ranking import column_percentiles, global_rank, top_k
 from shopmetrics.plans.common import person_payments
+from shopmetrics.session import data_tag, latest_run_dir, new_run_dir
 from shopmetrics.sources.tables import Tables
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -276,11 +277,22 @@ def fit_best_kmeans(points: DataFrame, k: int, starts: int, seed0: int = 42, max
 
 
 def person_clusters(spark: SparkSession, data_dir: str, k: int = 4, starts: int = 20) -> DataFrame:
-    """Each person's k-means cluster over the standardised RFM features, with the raw values."""
+    """Each person's k-means cluster over the standardised RFM features, with the raw values.
+
+    The assignment is written to a new run folder of the work folder (so the projection can
+    label persons with the same clustering) and read back from there."""
     feats = rfm_person_features(Tables(spark, data_dir))
     points = _assembled(feats).persist()
     model, _ = fit_best_kmeans(points, k, starts)
-    return model.transform(points).withColumnRenamed("prediction", "cluster").drop("features")
+    path = new_run_dir(spark, "tables", f"person_clusters-{data_tag(data_dir)}")
+    model.transform(points).withColumnRenamed("prediction", "cluster").drop("features").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def saved_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest saved cluster assignment of this data folder, computing one if none exists."""
+    run = latest_run_dir(spark, "tables", f"person_clusters-{data_tag(data_dir)}", marker="_SUCCESS")
+    return spark.read.parquet(run) if run else person_clusters(spark, data_dir)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,8 +323,9 @@ def cluster_count_scan(spark: SparkSession, data_dir: str, k_min: int = 2, k_max
 
 def pca_projection(spark: SparkSession, data_dir: str, sample_size: int = 2500) -> DataFrame:
     """First two principal components of the standardised RFM features (fitted on all persons),
-    for the ``sample_size`` persons with the smallest md5 of their id, with their cluster."""
-    assigned = person_clusters(spark, data_dir)
+    for the ``sample_size`` persons with the smallest md5 of their id, with their cluster from
+    the saved customer clustering."""
+    assigned = saved_person_clusters(spark, data_dir)
     points = _assembled(assigned.select("customer_unique_id", "cluster", *RFM_FEATURES))
     model = PCA(k=2, inputCol="features", outputCol="pc").fit(points)
     sample = points.orderBy(md5_order_key("customer_unique_id"), "customer_unique_id").limit(sample_size)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions.dates import elapsed_days, weekday_index
 from shopmetrics.functions.numeric import ratio
 from shopmetrics.operators.ranking import column_percentiles, percentile_values
-from shopmetrics.session import new_run_dir
+from shopmetrics.session import data_tag, new_run_dir
 from shopmetrics.sources.tables import Tables
 
 CUSTOMER_FEATURES = ["Recency", "Frequency", "Monetary", "AvgOrderValue", "AvgReview", "AvgDelivery", "AvgDelay",
@@ -94,7 +94,7 @@ def build_customer_features(t: Tables) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-person features, median-imputed and standardised, written to a new run folder of
     the work folder for the lifetime-value job and read back from there."""
-    path = new_run_dir(spark, "tables", "customer_features")
+    path = new_run_dir(spark, "tables", f"customer_features-{data_tag(data_dir)}")
     build_customer_features(Tables(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

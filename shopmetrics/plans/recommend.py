@@ -15,7 +15,7 @@ from shopmetrics.operators.ranking import top_k, top_k_per_group
 from shopmetrics.operators.sparse_neighbors import top_k_dot_neighbors
 from shopmetrics.plans.common import grocery_rows
 from shopmetrics.plans.customers import purchase_history
-from shopmetrics.session import new_run_dir
+from shopmetrics.session import data_tag, new_run_dir
 from shopmetrics.sources.tables import Tables
 
 # Stop words left out of product text terms.
@@ -131,7 +131,7 @@ def factor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent-factor model of purchase counts per (person, product); clipped prediction for
     every observed pair. The fitted model is saved in a new run folder of the work folder."""
     _, ratings, model = _fit_marketplace_model(spark, data_dir)
-    model.save(new_run_dir(spark, "models", "factor_ratings"))
+    model.save(new_run_dir(spark, "models", f"factor_ratings-{data_tag(data_dir)}"))
     return model.predict_pairs(ratings).select(
         F.col("user").alias("customer_unique_id"), F.col("item").alias("product_id"),
         F.col("rating").cast("bigint"), "predicted")

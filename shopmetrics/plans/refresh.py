@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.plans import clv, customers, delivery, forecast, marketplace, products, recommend, sellers
-from shopmetrics.session import work_dir
+from shopmetrics.session import data_tag, work_dir
 from shopmetrics.sources.marts import new_run_id, publish, published_versions
 
 # Mart name -> (job, column the files are laid out by).
@@ -58,4 +58,4 @@ def refresh_if_missing(spark: SparkSession, data_dir: str, root: str) -> DataFra
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts under the work folder's ``marts`` directory."""
-    return refresh_all(spark, data_dir, work_dir(spark, "marts"))
+    return refresh_all(spark, data_dir, work_dir(spark, f"marts-{data_tag(data_dir)}"))

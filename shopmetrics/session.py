@@ -9,6 +9,7 @@ runtime sizes rather than guesses.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -79,6 +80,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
+def data_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, so outputs built from different inputs never mix."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     """Sortable id of one run: UTC timestamp then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

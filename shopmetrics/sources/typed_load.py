@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.session import new_run_dir
+from shopmetrics.session import data_tag, new_run_dir
 from shopmetrics.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw
 
 
@@ -57,7 +57,7 @@ def load_typed_sources(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed load into a new run folder of the work folder; one row of counts per source table."""
-    return load_typed_sources(spark, data_dir, new_run_dir(spark, "typed_sources"))
+    return load_typed_sources(spark, data_dir, new_run_dir(spark, f"typed_sources-{data_tag(data_dir)}"))
 
 
 def _sql_for(name: str) -> str:

@@ -19,14 +19,13 @@ computation over the same rows.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.session import work_dir
+from shopmetrics.session import data_tag, work_dir
 from shopmetrics.sources.tables import RAW_SCHEMAS, table_path
 
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
@@ -106,8 +105,7 @@ def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the streaming job over the order and payment tables until caught up, then return
     the maintained daily table (purchase_date, orders, revenue)."""
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    root = root or work_dir(spark, "streams", f"daily_revenue-{tag}")
+    root = root or work_dir(spark, "streams", f"daily_revenue-{data_tag(data_dir)}")
     run_daily_revenue_stream(spark, table_path(data_dir, "shop_orders"), table_path(data_dir, "shop_payments"), root)
     return read_daily_revenue(spark, root)
 
