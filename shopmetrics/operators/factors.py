@@ -50,21 +50,31 @@ class FactorModel:
         return df.withColumn("predicted", F.least(F.greatest(raw, F.lit(float(lo))), F.lit(float(hi)))).drop(
             "uf", "if_", "b_u", "b_i")
 
-    def score_all(self, users: DataFrame) -> DataFrame:
-        """(user, item, predicted) for every user in ``users`` and every model item."""
+    def unseen_candidates(self, seen: DataFrame, items: DataFrame | None = None) -> DataFrame:
+        """(user, item, predicted, <item columns>) for every candidate item a user has not seen:
+        the ``items`` rows when given, else the model's items; users are those of ``seen``.
+
+        ``seen`` holds (user, item) pairs; each user's seen items travel with the user as one
+        array, so excluding them is a filter on the joined rows, not a second join. The item
+        table (factors plus any ``items`` columns) is broadcast below a checked row count;
+        the joined rows keep the users' partitioning, so ranking per user needs no shuffle."""
         uf, itf = self.factors()
-        uf = uf.join(users.select("user").distinct(), "user", "left_semi")
+        if items is not None:
+            # Every listed item is a candidate; one without factors scores by the mean and biases.
+            itf = items.join(itf, "item", "left")
+        users = (seen.groupBy("user").agg(F.collect_set("item").alias("_seen"))
+                 .join(uf, "user", "left").repartition("user"))
         n_items = itf.count()
         if n_items <= BROADCAST_ITEM_LIMIT:
-            pairs = uf.join(F.broadcast(itf), how="cross")
+            pairs = users.join(F.broadcast(itf), how="cross")
         else:
             # Items split into blocks; every user meets every block through an equi-join on
             # the block id, so both sides are partitioned and no side is broadcast.
             blocks = max(1, n_items // BROADCAST_ITEM_LIMIT + 1)
             itb = itf.withColumn("blk", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-            ub = uf.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            ub = users.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
             pairs = ub.join(itb, "blk").drop("blk")
-        return self._score(pairs).select("user", "item", "predicted")
+        return self._score(pairs.where(~F.array_contains("_seen", F.col("item")))).drop("_seen")
 
     def save(self, path: str) -> None:
         """Save to a new folder (existing output is never replaced); the mean is written last."""

@@ -140,8 +140,7 @@ def factor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best unbought model products per person with English category and a price."""
     t, ratings, model = _fit_marketplace_model(spark, data_dir)
-    scores = model.score_all(ratings.select("user").distinct())
-    unbought = scores.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    unbought = model.unseen_candidates(ratings.select("user", "item"))
     best = top_k_per_group(unbought, ["user"], k, [F.desc("predicted"), F.asc("item")])
     info = (t.products.select(F.col("product_id").alias("item"), "product_category_name")
             .join(t.category_names, "product_category_name", "left")
@@ -185,11 +184,10 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     lo, hi = per_name.agg(F.min("n"), F.max("n")).first()
     popularity = per_name.select("item", (F.when(F.lit(hi) == F.lit(lo), F.lit(0.0)).otherwise(
         (F.col("n") - F.lit(lo)) / F.lit(float((hi or 0) - (lo or 0)) or 1.0))).alias("popularity"))
-    users = counts.select("user").distinct()
-    # Score every user against every purchased name (a fixed-size product dimension).
-    pairs = users.join(F.broadcast(popularity), how="cross")
-    unbought = pairs.join(counts.select("user", "item"), ["user", "item"], "left_anti")
-    scored = model.predict_pairs(unbought).withColumn(
+    # Every user meets every purchased name (a fixed-size product dimension), minus the names
+    # the user already bought.
+    unbought = model.unseen_candidates(counts.select("user", "item"), popularity)
+    scored = unbought.withColumn(
         "hybrid_score", F.lit(0.7) * clamp01(F.col("predicted") / F.lit(float(max_count))) + F.lit(0.3) * F.col("popularity"))
     best = top_k_per_group(scored, ["user"], k, [F.desc("hybrid_score"), F.asc("item")])
     return best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("product_name"), "hybrid_score",
