@@ -59,3 +59,25 @@ def refresh_if_missing(spark: SparkSession, data_dir: str, root: str) -> DataFra
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts under the work folder's ``marts`` directory."""
     return refresh_all(spark, data_dir, work_dir(spark, f"marts-{data_tag(data_dir)}"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit ... -m shopmetrics.plans.refresh DATA_DIR OUT_ROOT [--if-missing]``"""
+    import argparse
+
+    from shopmetrics.session import submitted_session
+
+    parser = argparse.ArgumentParser(description="Rebuild the marketplace marts.")
+    parser.add_argument("data_dir")
+    parser.add_argument("out_root")
+    parser.add_argument("--if-missing", action="store_true", help="only run when a mart is missing")
+    args = parser.parse_args(argv)
+    spark = submitted_session("shopmetrics-refresh")
+    result = (refresh_if_missing(spark, args.data_dir, args.out_root) if args.if_missing
+              else refresh_all(spark, args.data_dir, args.out_root))
+    if result is not None:
+        result.show(len(MARTS), truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -50,6 +50,15 @@ def build_session(master: str = "local[*]", app_name: str = "shopmetrics",
     return spark
 
 
+def submitted_session(app_name: str = "shopmetrics") -> SparkSession:
+    """Session for a job started with spark-submit: master, resources and
+    spark.checkpoint.dir come from the submit command; the job settings are applied on top."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    for key, value in SESSION_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def ensure_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings on an existing session (idempotent)."""
     for key, value in SESSION_CONF.items():
