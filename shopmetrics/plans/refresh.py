@@ -62,7 +62,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit ... -m shopmetrics.plans.refresh DATA_DIR OUT_ROOT [--if-missing]``"""
+    """``spark-submit --py-files shopmetrics.zip shopmetrics/plans/refresh.py DATA_DIR OUT_ROOT [--if-missing]``"""
     import argparse
 
     from shopmetrics.session import submitted_session
