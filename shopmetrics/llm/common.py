@@ -18,12 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder, so that later
-    steps neither recompute them nor depend on the executors that made them. Spark removes the
-    files once the frame is no longer referenced (cleaner.referenceTracking.cleanCheckpoints)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    steps neither recompute them nor depend on the executors that made them. The shuffle files behind them go
+    at once, the saved rows when the frame is no longer referenced (cleaner.referenceTracking.cleanCheckpoints)."""
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, which takes the setting up
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
 
 
 # A join side of at most this many narrow rows, a few dozen bytes each, is sent to all executors.
