@@ -68,9 +68,9 @@ class PieceCodec:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
         self.by_chunk = all(BLANK not in piece.lstrip(BLANK) for piece in self.ids)
-        self.stable = Remembered(lambda pieces: self.merged("".join(pieces)) == list(pieces), 2_000_000)
-        self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 1_000_000)
-        self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 1_000_000)
+        self.stable = Remembered(lambda pieces: self.merged("".join(pieces)) == list(pieces), 500_000)
+        self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 600_000)
+        self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 600_000)
 
     def merged(self, text: str) -> list[str]:
         """Segmentation by merging, for the few characters of one or two pieces."""
