@@ -87,9 +87,10 @@ def train_toxicity(labelled: list[tuple[str, int]], most_terms: int = 500) -> To
 
     lexicons = [has[:, k:len(terms):LEXICON_VOTERS].any(axis=1) for k in range(LEXICON_VOTERS)]
     insults = has[:, [index[t] for t in INSULTS]].any(axis=1)
-    votes = np.stack([*(np.where(v, 1, -1) for v in (*lexicons, insults)),
+    # A voter without a mark abstains; only a text without any is a vote against.
+    votes = np.stack([*(np.where(v, 1, 0) for v in (*lexicons, insults)),
                       *(np.where(has[:, len(terms) + k] > 0, 1, 0) for k in range(2)),
-                      np.where(toxic, 1, -1)], axis=1)
+                      np.where(has[:, :len(terms)].any(axis=1), 0, -1), np.where(toxic, 1, -1)], axis=1)
     combinations = [tuple(v) for v in votes.tolist()]
     model = fit_label_model(dict(Counter(combinations)), prior=min(0.5, max(0.01, sum(toxic) / len(toxic))))
     posterior = {v: model.probability(v) for v in set(combinations)}
