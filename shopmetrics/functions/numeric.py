@@ -58,3 +58,10 @@ def md5_bucket(c, buckets: int = 100) -> Column:
 def md5_order_key(c) -> Column:
     """Deterministic pseudo-random ordering key: the md5 hex digest of the text of c."""
     return F.md5(_col(c).cast("string"))
+
+
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows with both values; null if either is constant there."""
+    a, b = a.cast("double"), b.cast("double")
+    spread = F.stddev_pop(F.when(b.isNotNull(), a)) * F.stddev_pop(F.when(a.isNotNull(), b))
+    return F.try_divide(F.covar_pop(a, b), spread)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.operators.ranking import global_rank
+from shopmetrics.session import saved
 
 BROADCAST_ITEM_LIMIT = 200_000
 
@@ -98,7 +99,7 @@ def _index(df: DataFrame, col: str, out: str) -> DataFrame:
 def fit_factor_model(ratings: DataFrame, scale: tuple[float, float], rank: int = 10, reg: float = 0.1,
                      max_iter: int = 10, shrink: float = 5.0, seed: int = 42) -> FactorModel:
     """Fit on (user, item, rating). ``shrink`` regularises the bias means toward 0."""
-    ratings = ratings.persist()
+    ratings = ratings.transform(saved)
     mu = ratings.agg(F.avg("rating")).first()[0]
     user_bias = ratings.groupBy("user").agg(
         (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(shrink))).alias("b_u"))

@@ -1,52 +1,41 @@
-"""Exact top-k neighbours by dot product of sparse unit vectors over a fixed-size item set.
+"""Exact top-k neighbours by dot product of sparse vectors whose terms many items share.
 
-Used when the item set is a bounded dimension (its size does not grow with the fact data)
-but items share very common terms, so a self-join on the term would emit tens of millions
-of (item, item) rows. Query items are hashed into blocks; every block receives one copy of
-all (item, term, weight) entries (size checked against a bound) and scores its own items
-against all items with vectorised numpy accumulation, keeping only the k best per item.
+A self-join on the term would emit every pair of items that share a common term. Instead, items are cut into
+blocks; each pair of blocks is scored in a task of its own, which keeps the k best of each item, and these
+are merged. A task holds two blocks of entries, whatever the number of items.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ENTRIES_PER_BLOCK = 5_000_000
+from shopmetrics.session import saved
 
+BLOCK_ENTRIES = 200_000
 
-def _score_group(k: int, min_score: float):
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        entries = pdf[pdf["role"] == 1]
-        queries = pdf.loc[pdf["role"] == 0, "i"].unique()
-        items, ii = np.unique(entries["i"].to_numpy(), return_inverse=True)
-        _, tt = np.unique(entries["t"].to_numpy(), return_inverse=True)
-        ww = entries["w"].to_numpy(dtype=float)
-        by_t = np.argsort(tt, kind="stable")
-        t_start = np.searchsorted(tt[by_t], np.arange(tt.max() + 2)) if len(tt) else np.zeros(1, int)
-        by_i = np.argsort(ii, kind="stable")
-        i_start = np.searchsorted(ii[by_i], np.arange(len(items) + 1))
-        pos = {v: p for p, v in enumerate(items.tolist())}
-        out_a, out_r, out_b, out_s = [], [], [], []
-        for a in queries.tolist():
-            pa = pos[a]
+
+def _score_blocks(k: int, min_score: float):
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["i", "t"])  # fixes the order of additions, so that ties stay ties
+        ours, theirs = rows[rows["asks"]], rows[~rows["asks"]]
+        items, item_no = np.unique(theirs["i"].to_numpy(), return_inverse=True)
+        by_term = {t: (item_no[at], theirs["w"].to_numpy()[at]) for t, at in theirs.groupby("t").indices.items()}
+        found = []
+        for own, entries in ours.groupby("i"):
             scores = np.zeros(len(items))
-            own = by_i[i_start[pa]:i_start[pa + 1]]
-            for t_idx, w in zip(tt[own], ww[own]):
-                members = by_t[t_start[t_idx]:t_start[t_idx + 1]]
-                scores[ii[members]] += w * ww[members]
-            scores[pa] = -np.inf
-            cand = np.nonzero(scores > min_score)[0]
-            if len(cand) == 0:
-                continue
-            best = cand[np.lexsort((cand, -scores[cand]))][:k]  # highest score, then smallest id
-            out_a.extend([a] * len(best))
-            out_r.extend(range(1, len(best) + 1))
-            out_b.extend(items[best].tolist())
-            out_s.extend(scores[best].tolist())
-        return pd.DataFrame({"a": out_a, "rank": out_r, "b": out_b, "score": out_s})
+            for term, weight in zip(entries["t"], entries["w"]):
+                if term in by_term:
+                    members, weights = by_term[term]
+                    scores[members] += weight * weights
+            scores = scores.round(12)  # equal but for the last digits: a tie
+            scores[items == own] = -np.inf
+            near = np.flatnonzero(scores > min_score)
+            best = near[np.argsort(-scores[near], kind="stable")][:k]
+            found.append(pd.DataFrame({"a": own, "b": items[best], "score": scores[best]}))
+        return pd.concat(found) if found else pd.DataFrame({"a": items[:0], "b": items[:0], "score": np.zeros(0)})
     return score
 
 
@@ -54,18 +43,15 @@ def top_k_dot_neighbors(vectors: DataFrame, item: str, term: str, weight: str, k
                         min_score: float = 0.0, blocks: int | None = None) -> DataFrame:
     """(a, rank, b, score): for each item a the k items b != a with the highest sum of
     weight_a * weight_b over shared terms, only score > ``min_score``, ties by b ascending."""
-    spark = vectors.sparkSession
-    entries = vectors.select(F.col(item).alias("i"), F.col(term).cast("string").alias("t"),
-                             F.col(weight).cast("double").alias("w")).persist()
-    n_entries = entries.count()
-    if n_entries > MAX_ENTRIES_PER_BLOCK:
-        raise ValueError(f"{n_entries} vector entries exceed the per-block bound {MAX_ENTRIES_PER_BLOCK}")
-    nb = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    queries = (entries.select("i").distinct()
-               .select(F.pmod(F.xxhash64("i"), F.lit(nb)).alias("blk"), "i", F.lit(None).cast("string").alias("t"),
-                       F.lit(None).cast("double").alias("w"), F.lit(0).alias("role")))
-    copies = entries.select(F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("blk"), "i", "t", "w",
-                            F.lit(1).alias("role"))
+    entries = saved(vectors.select(F.col(item).alias("i"), F.col(term).cast("string").alias("t"),
+                                   F.col(weight).cast("double").alias("w")))
+    n = blocks or max(1, -(-entries.count() // BLOCK_ENTRIES))
+    placed = entries.withColumn("block", F.pmod(F.xxhash64("i"), F.lit(n)).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asking = placed.select(F.col("block").alias("x"), others.alias("y"), "i", "t", "w", F.lit(True).alias("asks"))
+    asked = placed.select(others.alias("x"), F.col("block").alias("y"), "i", "t", "w", F.lit(False).alias("asks"))
     i_type = entries.schema["i"].dataType.simpleString()
-    return (queries.unionByName(copies).groupBy("blk")
-            .applyInPandas(_score_group(k, min_score), f"a {i_type}, rank int, b {i_type}, score double"))
+    near = asking.union(asked).groupBy("x", "y").applyInPandas(
+        _score_blocks(k, min_score), f"a {i_type}, b {i_type}, score double")
+    order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("a", "rank", "b", "score")

@@ -17,7 +17,7 @@ from shopmetrics.functions.dates import day_key, elapsed_days
 from shopmetrics.functions.numeric import bin_by_edges, md5_order_key
 from shopmetrics.operators.ranking import column_percentiles, global_rank, top_k
 from shopmetrics.plans.common import person_payments
-from shopmetrics.session import data_tag, latest_run_dir, new_run_dir
+from shopmetrics.session import data_tag, latest_run_dir, new_run_dir, saved
 from shopmetrics.sources.tables import Tables
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -75,7 +75,7 @@ def rfm_base(t: Tables) -> DataFrame:
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("payment_value").alias("monetary"),
-        F.avg("payment_value").alias("avg_payment")).persist()
+        F.avg("payment_value").alias("avg_payment")).transform(saved)
     snapshot = _snapshot(per_person)
     snap = F.lit(snapshot.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return per_person.withColumn("recency", elapsed_days(F.col("last_purchase"), snap))
@@ -282,16 +282,16 @@ def person_clusters(spark: SparkSession, data_dir: str, k: int = 4, starts: int
     The assignment is written to a new run folder of the work folder (so the projection can
     label persons with the same clustering) and read back from there."""
     feats = rfm_person_features(Tables(spark, data_dir))
-    points = _assembled(feats).persist()
+    points = _assembled(feats).transform(saved)
     model, _ = fit_best_kmeans(points, k, starts)
-    path = new_run_dir(spark, "tables", f"person_clusters-{data_tag(data_dir)}")
+    path = new_run_dir(spark, "tables", f"person_clusters-{data_tag(spark, data_dir)}")
     model.transform(points).withColumnRenamed("prediction", "cluster").drop("features").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def saved_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved cluster assignment of this data folder, computing one if none exists."""
-    run = latest_run_dir(spark, "tables", f"person_clusters-{data_tag(data_dir)}", marker="_SUCCESS")
+    run = latest_run_dir(spark, "tables", f"person_clusters-{data_tag(spark, data_dir)}", marker="_SUCCESS")
     return spark.read.parquet(run) if run else person_clusters(spark, data_dir)
 
 
@@ -311,7 +311,7 @@ def cluster_count_scan(spark: SparkSession, data_dir: str, k_min: int = 2, k_max
     The silhouette is MLlib's, which measures squared Euclidean distance in a single pass
     (sums of norms per cluster); the plain Euclidean form needs every pair of persons.
     """
-    points = _assembled(rfm_person_features(Tables(spark, data_dir))).select("features").persist()
+    points = _assembled(rfm_person_features(Tables(spark, data_dir))).select("features").transform(saved)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     rows = []
@@ -341,7 +341,7 @@ def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     last = (t.buyers.select("customer_id", "customer_unique_id")
             .join(t.orders.select("customer_id", "order_purchase_timestamp"), "customer_id")
-            .groupBy("customer_unique_id").agg(F.max("order_purchase_timestamp").alias("last_purchase")).persist())
+            .groupBy("customer_unique_id").agg(F.max("order_purchase_timestamp").alias("last_purchase")).transform(saved))
     snap = _snapshot(last)
     snap_col = F.lit(snap.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return last.select("customer_unique_id", "last_purchase",

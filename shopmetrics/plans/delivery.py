@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.plans.common import DELIVERY_ROWS_SQL, delivery_rows, with_order_days
+from shopmetrics.functions.numeric import correlation
 from shopmetrics.sources.tables import Tables
 
 # Delivery-time buckets: label and inclusive upper bound in days (the last has none).
@@ -162,7 +163,7 @@ def delivery_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     d = delivery_rows(Tables(spark, data_dir))
     names = ["delivery_days", "delay_days", "review_score"]
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    wide = d.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs])
+    wide = d.agg(*[correlation(F.col(a), F.col(b)).alias(f"{a}__{b}") for a, b in pairs])
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{a}__{b}").alias("corr"))
         for a, b in pairs])).alias("r")).select("r.*")

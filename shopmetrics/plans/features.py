@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions.dates import elapsed_days, weekday_index
 from shopmetrics.functions.numeric import ratio
 from shopmetrics.operators.ranking import column_percentiles, percentile_values
-from shopmetrics.session import data_tag, new_run_dir
+from shopmetrics.session import data_tag, new_run_dir, saved
 from shopmetrics.sources.tables import Tables
 
 CUSTOMER_FEATURES = ["Recency", "Frequency", "Monetary", "AvgOrderValue", "AvgReview", "AvgDelivery", "AvgDelay",
@@ -47,7 +47,7 @@ def customer_feature_values(t: Tables) -> DataFrame:
               .withColumn("dl", elapsed_days("order_estimated_delivery_date", "order_delivered_customer_date"))
               .withColumn("month", F.month("order_purchase_timestamp"))
               .withColumn("wday", weekday_index("order_purchase_timestamp"))
-              .persist())
+              .transform(saved))
     latest = orders.agg(F.max("order_purchase_timestamp")).first()[0]
     snapshot = F.lit((latest + dt.timedelta(days=1)).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     money = F.col("SP") * F.col("L") * F.col("R1")
@@ -85,7 +85,7 @@ def standardise(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def build_customer_features(t: Tables) -> DataFrame:
     """Median-imputed, standardised customer features (not yet written)."""
-    values = customer_feature_values(t).persist()
+    values = customer_feature_values(t).transform(saved)
     medians = column_percentiles(values, ["AvgReview", "AvgDelivery", "AvgDelay"], [0.5])
     filled = values.fillna({c: v[0] for c, v in medians.items() if v[0] is not None})
     return standardise(filled, CUSTOMER_FEATURES).select("customer_unique_id", *CUSTOMER_FEATURES)
@@ -94,7 +94,7 @@ def build_customer_features(t: Tables) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-person features, median-imputed and standardised, written to a new run folder of
     the work folder for the lifetime-value job and read back from there."""
-    path = new_run_dir(spark, "tables", f"customer_features-{data_tag(data_dir)}")
+    path = new_run_dir(spark, "tables", f"customer_features-{data_tag(spark, data_dir)}")
     build_customer_features(Tables(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -138,7 +138,7 @@ def build_reorder_dataset(t: Tables) -> DataFrame:
     label from the user's train order."""
     orders = t.basket_orders
     lines = t.basket_lines
-    prior = lines.join(orders.where(F.col("eval_set") == "prior"), "order_id").persist()
+    prior = lines.join(orders.where(F.col("eval_set") == "prior"), "order_id").transform(saved)
     users = prior.groupBy("user_id").agg(
         F.max("order_number").cast("int").alias("u_orders"),
         ratio(F.count(F.lit(1)), F.count_distinct("order_id")).alias("u_basket"),
@@ -152,7 +152,7 @@ def build_reorder_dataset(t: Tables) -> DataFrame:
     labels = (lines.join(orders.where(F.col("eval_set") == "train").select("order_id", "user_id"), "order_id")
               .groupBy("user_id", "product_id").agg(F.max("reordered").alias("label")))
     rows = (pairs.join(users, "user_id").join(products, "product_id")
-            .join(labels, ["user_id", "product_id"], "left")).persist()
+            .join(labels, ["user_id", "product_id"], "left")).transform(saved)
     fill_days = None
     if rows.where(F.col("u_days").isNull()).limit(1).count():
         fill_days = percentile_values(rows, "u_days", [0.5])[0]

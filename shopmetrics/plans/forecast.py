@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.plans.features import daily_features, daily_revenue
+from shopmetrics.session import saved
 from shopmetrics.sources.tables import Tables
 
 WEEKLY_TERMS, YEARLY_TERMS, HORIZON = 3, 5, 30
@@ -33,7 +34,7 @@ def sales_forecast_30d(spark: SparkSession, data_dir: str, min_revenue: float =
                        coverage: float = 0.8) -> DataFrame:
     """Kept daily revenue (> ``min_revenue``) with fitted values, plus 30 future days; the band
     holds the central ``coverage`` share of training residuals."""
-    daily = daily_revenue(Tables(spark, data_dir), how="left").where(F.col("revenue") > min_revenue).persist()
+    daily = daily_revenue(Tables(spark, data_dir), how="left").where(F.col("revenue") > min_revenue).transform(saved)
     first, last = daily.agg(F.min("date"), F.max("date")).first()
     train = _seasonal_terms(daily, first)
     model = LinearRegression(featuresCol="features", labelCol="revenue", solver="normal", regParam=0.0).fit(train)
@@ -67,7 +68,7 @@ def forecast_baselines(spark: SparkSession, data_dir: str, train_share: float =
     w = Window.orderBy("date")
     pos = rows.withColumn("_pos", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
     cut = F.floor(F.col("_n") * F.lit(train_share))
-    labelled = pos.withColumn("_train", F.col("_pos") <= cut).persist()
+    labelled = pos.withColumn("_train", F.col("_pos") <= cut).transform(saved)
     train_mean = labelled.where("_train").agg(F.avg("revenue")).first()[0]
     test = labelled.where(~F.col("_train")).withColumn("mean", F.lit(train_mean))
     test = test.withColumn("_test_mean", F.avg("revenue").over(Window.partitionBy()))
@@ -84,7 +85,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON
     mean, naive (last value), seasonal naive (same weekday last week) and linear-trend models.
     Rows and origins are matched by equi-joins on an origin index, not a range join."""
     daily = daily_revenue(Tables(spark, data_dir))
-    pos = daily.withColumn("pos", F.row_number().over(Window.orderBy("date")) - 1).persist()
+    pos = daily.withColumn("pos", F.row_number().over(Window.orderBy("date")) - 1).transform(saved)
     n = pos.count()
     start = max(int(n * first_share), 8)
     origins = list(range(start, n, horizon))

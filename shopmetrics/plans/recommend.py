@@ -15,7 +15,7 @@ from shopmetrics.operators.ranking import top_k, top_k_per_group
 from shopmetrics.operators.sparse_neighbors import top_k_dot_neighbors
 from shopmetrics.plans.common import grocery_rows
 from shopmetrics.plans.customers import purchase_history
-from shopmetrics.session import data_tag, new_run_dir
+from shopmetrics.session import data_tag, new_run_dir, saved
 from shopmetrics.sources.tables import Tables
 
 # Stop words left out of product text terms.
@@ -28,9 +28,9 @@ def item_neighbors_counts(spark: SparkSession, data_dir: str, top: int = 500, k:
     of per-user purchase counts (ties by name; names with no shared user have similarity 0)."""
     g = grocery_rows(Tables(spark, data_dir))
     # One scan of the grocery rows: purchase counts per (user, name), reused for popularity and vectors.
-    counts = g.groupBy("user_id", "product_name").agg(F.count(F.lit(1)).cast("double").alias("c")).persist()
+    counts = g.groupBy("user_id", "product_name").agg(F.count(F.lit(1)).cast("double").alias("c")).transform(saved)
     totals = counts.groupBy("product_name").agg(F.sum("c").alias("n"))
-    popular = top_k(totals, top, [F.desc("n"), F.asc("product_name")]).select("product_name").persist()
+    popular = top_k(totals, top, [F.desc("n"), F.asc("product_name")]).select("product_name").transform(saved)
     # ``top`` names at most: a bounded broadcast.
     vectors = counts.join(F.broadcast(popular), "product_name", "left_semi")
     sims = cosine_pairs(vectors, "user_id", "product_name", "c")
@@ -59,7 +59,9 @@ def tfidf_profiles(t: Tables) -> DataFrame:
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     raw = tf.join(df, "term").withColumn(
         "w", F.col("tf") * (F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))
-    norm = raw.groupBy("product_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    # Squares are added in the order of terms, so that equal profiles get equal weights.
+    squares = F.aggregate(F.array_sort(F.collect_list(F.struct("term", "w"))), F.lit(0.0), lambda s, x: s + x["w"] * x["w"])
+    norm = raw.groupBy("product_id").agg(F.sqrt(squares).alias("norm"))
     return raw.join(norm, "product_id").select("product_id", "term", (F.col("w") / F.col("norm")).alias("weight"))
 
 
@@ -90,7 +92,7 @@ def marketplace_purchases(t: Tables) -> DataFrame:
 def filtered_purchases(t: Tables, min_orders: int = 2, min_rows: int = 5, fallback_below: int = 100) -> DataFrame:
     """Purchase rows of active persons (>= ``min_orders`` orders) and popular products
     (>= ``min_rows`` rows); each threshold relaxes to 1 / 2 if fewer than 100 qualify."""
-    rows = marketplace_purchases(t).persist()
+    rows = marketplace_purchases(t).transform(saved)
     persons = rows.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n"))
     person_min = min_orders if persons.where(F.col("n") >= min_orders).count() >= fallback_below else 1
     products = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
@@ -120,7 +122,7 @@ def _marketplace_ratings(t: Tables) -> DataFrame:
 
 def _fit_marketplace_model(spark: SparkSession, data_dir: str):
     t = Tables(spark, data_dir)
-    ratings = _marketplace_ratings(t).persist()
+    ratings = _marketplace_ratings(t).transform(saved)
     top = ratings.agg(F.max("rating")).first()[0] or 1
     model = fit_factor_model(ratings.select("user", "item", F.col("rating").cast("double").alias("rating")),
                              scale=(1.0, float(max(2, top))))
@@ -131,7 +133,7 @@ def factor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent-factor model of purchase counts per (person, product); clipped prediction for
     every observed pair. The fitted model is saved in a new run folder of the work folder."""
     _, ratings, model = _fit_marketplace_model(spark, data_dir)
-    model.save(new_run_dir(spark, "models", f"factor_ratings-{data_tag(data_dir)}"))
+    model.save(new_run_dir(spark, "models", f"factor_ratings-{data_tag(spark, data_dir)}"))
     return model.predict_pairs(ratings).select(
         F.col("user").alias("customer_unique_id"), F.col("item").alias("product_id"),
         F.col("rating").cast("bigint"), "predicted")
@@ -175,7 +177,7 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     """Five unbought grocery names per user by 0.7 clamped latent score + 0.3 popularity."""
     t = Tables(spark, data_dir)
     g = grocery_rows(t)
-    counts = _grocery_split(_grocery_counts(t)).persist()
+    counts = _grocery_split(_grocery_counts(t)).transform(saved)
     top_order = t.basket_orders.agg(F.max("order_number")).first()[0] or 1
     max_count = counts.agg(F.max("rating")).first()[0] or 1.0
     model = fit_factor_model(counts.where(F.col("bucket") < 80).select("user", "item", "rating"),
@@ -198,7 +200,7 @@ def recommendation_eval(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """Precision and recall at ``k`` of the grocery latent-factor model on the held-out 20% of
     (user, name) pairs: relevant = true count >= 2, hit = relevant and predicted >= 2."""
     t = Tables(spark, data_dir)
-    counts = _grocery_split(_grocery_counts(t)).persist()
+    counts = _grocery_split(_grocery_counts(t)).transform(saved)
     top_order = t.basket_orders.agg(F.max("order_number")).first()[0] or 1
     model = fit_factor_model(counts.where(F.col("bucket") < 80).select("user", "item", "rating"),
                              scale=(1.0, float(top_order)))

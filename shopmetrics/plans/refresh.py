@@ -58,7 +58,7 @@ def refresh_if_missing(spark: SparkSession, data_dir: str, root: str) -> DataFra
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts under the work folder's ``marts`` directory."""
-    return refresh_all(spark, data_dir, work_dir(spark, f"marts-{data_tag(data_dir)}"))
+    return refresh_all(spark, data_dir, work_dir(spark, f"marts-{data_tag(spark, data_dir)}"))
 
 
 def main(argv: list[str] | None = None) -> None:

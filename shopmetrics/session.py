@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; applied by build_session and checked by ensure_settings.
 SESSION_CONF = {
@@ -27,6 +27,8 @@ SESSION_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+# Saved rows are removed once nothing refers to them; takes effect when the session starts.
+START_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def build_session(master: str = "local[*]", app_name: str = "shopmetrics",
@@ -39,7 +41,7 @@ def build_session(master: str = "local[*]", app_name: str = "shopmetrics",
     """
     builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in SESSION_CONF.items():
+    for key, value in (SESSION_CONF | START_CONF).items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -54,7 +56,7 @@ def submitted_session(app_name: str = "shopmetrics") -> SparkSession:
     """Session for a job started with spark-submit: master, resources and
     spark.checkpoint.dir come from the submit command; the job settings are applied on top."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    for key, value in SESSION_CONF.items():
+    for key, value in (SESSION_CONF | START_CONF).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -89,9 +91,33 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
-def data_tag(data_dir: str) -> str:
-    """Short stable tag of a data folder, so outputs built from different inputs never mix."""
-    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    Unlike a cache, the result belongs to this frame alone: a later query over the same path reads its tables
+    anew. Shuffle files behind the rows go at once, the rows themselves when the frame is no longer referenced
+    (spark.cleaner.referenceTracking.cleanCheckpoints)."""
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new plan, which takes the setting up
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
+def data_tag(spark: SparkSession, data_dir: str) -> str:
+    """Short tag of a data folder's present contents: names, sizes and times of its tables. Saved results are
+    looked up by it, so they are never taken for results of other or changed data."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = sorted((t.getPath().getName(), fs.getContentSummary(t.getPath()).getLength(), t.getModificationTime())
+                    for t in fs.listStatus(folder))
+    return hashlib.md5(repr((data_dir.rstrip("/"), tables)).encode()).hexdigest()[:12]
 
 
 def new_run_id() -> str:

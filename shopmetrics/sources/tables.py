@@ -76,8 +76,6 @@ ROW_IDENTITY = {
     "basket_lines": ["order_id", "product_id"],
 }
 
-# Tables whose row count does not grow with the data; safe to broadcast at any scale.
-FIXED_SIZE_TABLES = {"category_names": 1_000, "grocery_products": 100_000}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -103,17 +101,6 @@ def lenient_timestamp(name: str, fmt: str | None = None):
     return F.expr(f"try_cast(`{name}` AS TIMESTAMP_NTZ)")
 
 
-def resolve_data_dir(spark: SparkSession, candidates: list[str], probe: str = "shop_orders") -> str:
-    """The first folder that holds ``<probe>.parquet`` (for example the full data, then a sample)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for folder in candidates:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, probe))
-        if path.getFileSystem(conf).exists(path):
-            return folder
-    raise FileNotFoundError(f"none of {candidates} holds {probe}.parquet")
-
-
 def dedupe(df: DataFrame, name: str) -> DataFrame:
     """Drop exact repeated rows of a raw table (see module docstring)."""
     keys = ROW_IDENTITY.get(name)
@@ -167,8 +154,8 @@ class Tables:
 
     @cached_property
     def category_names(self) -> DataFrame:
-        """63-row fixed dimension; broadcast wherever it is joined."""
-        return F.broadcast(self.clean("category_names"))
+        """Fixed dimension of some 60 rows."""
+        return self.clean("category_names")
 
     @cached_property
     def basket_orders(self) -> DataFrame:
@@ -180,8 +167,8 @@ class Tables:
 
     @cached_property
     def grocery_products(self) -> DataFrame:
-        """Fixed-size product dimension (6,000 rows at every scale); broadcast when joined."""
-        return F.broadcast(self.clean("grocery_products"))
+        """Product dimension."""
+        return self.clean("grocery_products")
 
     @cached_property
     def accounts(self) -> DataFrame:

@@ -57,7 +57,7 @@ def load_typed_sources(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed load into a new run folder of the work folder; one row of counts per source table."""
-    return load_typed_sources(spark, data_dir, new_run_dir(spark, f"typed_sources-{data_tag(data_dir)}"))
+    return load_typed_sources(spark, data_dir, new_run_dir(spark, f"typed_sources-{data_tag(spark, data_dir)}"))
 
 
 def _sql_for(name: str) -> str:

@@ -105,7 +105,7 @@ def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the streaming job over the order and payment tables until caught up, then return
     the maintained daily table (purchase_date, orders, revenue)."""
-    root = root or work_dir(spark, "streams", f"daily_revenue-{data_tag(data_dir)}")
+    root = root or work_dir(spark, "streams", f"daily_revenue-{data_tag(spark, data_dir)}")
     run_daily_revenue_stream(spark, table_path(data_dir, "shop_orders"), table_path(data_dir, "shop_payments"), root)
     return read_daily_revenue(spark, root)
 

@@ -29,7 +29,7 @@ def _cosine_top(vectors, k, keep_zero=True, names=None):
             if b == a:
                 continue
             dot = sum(v * vectors[b].get(u, 0.0) for u, v in vectors[a].items())
-            s = dot / (norms[a] * norms[b])
+            s = round(dot / (norms[a] * norms[b]), 12)  # equal but for the last digits: a tie
             if keep_zero or s > 0:
                 sims.append((-s, b))
         out[a] = [(b, -s) for s, b in sorted(sims)[:k]]
@@ -84,7 +84,7 @@ def test_tfidf_and_content_neighbors(spark, sf001, grocery):
     for row in r.content_neighbors(spark, sf001).where(F.col("product_id").isin(sample)).collect():
         neigh[row["product_id"]].append((row["rank"], row["neighbor_id"], row["similarity"]))
     for a in sample:
-        sims = sorted((-sum(v * want[b].get(t, 0.0) for t, v in want[a].items()), b) for b in want if b != a)
+        sims = sorted((-round(sum(v * want[b].get(t, 0.0) for t, v in want[a].items()), 12), b) for b in want if b != a)
         exp = [(b, -s) for s, b in sims if -s > 1e-12][:10]
         lst = sorted(neigh[a])
         assert [x[1] for x in lst] == [b for b, _ in exp], a
