@@ -55,7 +55,9 @@ def fit_label_model(combinations: dict[tuple[int, ...], int], prior: float = 0.5
     for _ in range(rounds):
         yes = [(votes, n * model.probability(votes)) for votes, n in combinations.items()]
         no = [(votes, n - y) for (votes, y), n in zip(yes, combinations.values())]
-        weights = [1 / (1 + sum(max(0.0, (_correlation(yes, a, b) + _correlation(no, a, b)) / 2)
+        # Correlations are taken among rows of one likely truth; a mixture of both would show only that voters are right.
+        sides = [[(v, n) for v, n in combinations.items() if (model.probability(v) >= 0.5) == side] for side in (True, False)]
+        weights = [1 / (1 + sum(max(0.0, sum(_correlation(rows, a, b) for rows in sides) / 2)
                                 for b in range(labelers) if b != a)) for a in range(labelers)]
         if_yes, if_no = ([_shares(rows, j, smooth) for j in range(labelers)] for rows in (yes, no))
         n_yes, n_no = (sum(n for _, n in rows) + smooth for rows in (yes, no))
