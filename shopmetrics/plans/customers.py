@@ -61,6 +61,68 @@ SELECT orders::BIGINT AS orders, count(*)::BIGINT AS persons,
 """
 
 
+def customer_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and quartiles of distinct orders per person."""
+    t = Tables(spark, data_dir)
+    per_person = (t.buyers.select("customer_id", "customer_unique_id")
+                  .join(t.orders.select("customer_id", "order_id"), "customer_id")
+                  .groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("orders")))
+    # percentile keeps one counter per distinct order count, of which there are few.
+    quartile = lambda p: F.percentile("orders", F.lit(p))
+    return per_person.agg(
+        F.count(F.lit(1)).alias("persons"), F.avg("orders").alias("mean"), F.stddev_samp("orders").alias("std"),
+        F.min("orders").alias("min"), quartile(0.25).alias("p25"), quartile(0.5).alias("median"),
+        quartile(0.75).alias("p75"), F.max("orders").alias("max"))
+
+
+CUSTOMER_ORDERS_SUMMARY_SQL = """
+SELECT count(*) AS persons, avg(orders) AS mean, stddev_samp(orders) AS std, min(orders) AS min,
+       quantile_cont(orders, 0.25) AS p25, median(orders) AS median, quantile_cont(orders, 0.75) AS p75, max(orders) AS max
+FROM (SELECT count(DISTINCT o.order_id) AS orders FROM shop_buyers b JOIN shop_orders o ON o.customer_id = b.customer_id
+      GROUP BY b.customer_unique_id)
+"""
+
+
+def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders and revenue of each first-purchase month in every later month, empty months included."""
+    t = Tables(spark, data_dir)
+    paid = t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    at = F.col("order_purchase_timestamp")
+    activity = (t.buyers.select("customer_id", "customer_unique_id")
+                .join(t.orders.select("order_id", "customer_id", (F.year(at) * 12 + F.month(at) - 1).alias("month")), "customer_id")
+                .join(paid, "order_id", "left")
+                .groupBy("customer_unique_id", "month").agg(F.count_distinct("order_id").alias("orders"),
+                                                            F.coalesce(F.sum("paid"), F.lit(0.0)).alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    cells = activity.withColumn("first", first).groupBy("first", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")).transform(saved)
+    # From here on there is at most one row per pair of months.
+    last = cells.agg(F.max("month").alias("last"))
+    months = cells.where("month = first").select("first", F.col("buyers").alias("persons")).join(F.broadcast(last)).select(
+        "first", "persons", F.explode(F.sequence("first", "last")).alias("month"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1)
+    filled = months.join(cells, ["first", "month"], "left").fillna(0, ["buyers", "orders", "revenue"])
+    return filled.select(
+        name.alias("cohort"), (F.col("month") - F.col("first")).cast("int").alias("months_since"), "persons", "buyers",
+        "orders", "revenue", (F.col("buyers") * 100.0 / F.col("persons")).alias("retention_pct"))
+
+
+PURCHASE_COHORTS_SQL = """
+WITH r AS (SELECT b.customer_unique_id AS person, o.order_id, date_trunc('month', o.order_purchase_timestamp) AS month, p.paid
+           FROM shop_buyers b JOIN shop_orders o ON o.customer_id = b.customer_id
+           LEFT JOIN (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1) p
+           ON p.order_id = o.order_id),
+f AS (SELECT person, min(month) AS first FROM r GROUP BY 1),
+c AS (SELECT first, count(*) AS persons FROM f GROUP BY 1),
+s AS (SELECT c.*, unnest(range(date_diff('month', first, (SELECT max(month) FROM r)) + 1)) AS since FROM c)
+SELECT strftime(s.first, '%Y-%m') AS cohort, s.since::INTEGER AS months_since, s.persons, count(DISTINCT r.person) AS buyers,
+       count(DISTINCT r.order_id) AS orders, coalesce(sum(r.paid), 0) AS revenue,
+       count(DISTINCT r.person) * 100.0 / s.persons AS retention_pct
+FROM s LEFT JOIN (r JOIN f ON f.person = r.person) ON f.first = s.first AND date_diff('month', s.first, r.month) = s.since
+GROUP BY s.first, s.since, s.persons
+"""
+
+
 def _snapshot(per_person: DataFrame) -> dt.datetime:
     """Latest purchase + 1 day (one scalar)."""
     latest = per_person.agg(F.max("last_purchase")).first()[0]

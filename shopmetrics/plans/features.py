@@ -4,13 +4,13 @@ reorder training set, and daily revenue with calendar, lag and rolling features.
 from __future__ import annotations
 
 import datetime as dt
-
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.dates import elapsed_days, weekday_index
-from shopmetrics.functions.numeric import ratio
+from shopmetrics.functions.numeric import correlation, ratio
 from shopmetrics.operators.ranking import column_percentiles, percentile_values
 from shopmetrics.session import data_tag, new_run_dir, saved
 from shopmetrics.sources.tables import Tables
@@ -99,6 +99,18 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_feature_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of customer features, from one pass over the persons."""
+    pairs = list(combinations(CUSTOMER_FEATURES, 2))
+    varies = lambda c: F.min(c) < F.max(c)
+    figures = customer_features(spark, data_dir).agg(*[
+        F.when(varies(a) & varies(b), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation(F.col(a), F.col(b))))).alias(f"{a}|{b}")
+        for a, b in pairs])
+    return figures.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{a}|{b}").alias("corr")) for a, b in pairs
+    ])).alias("pair")).select("pair.*")
+
+
 CUSTOMER_FEATURES_SQL = """
 WITH r AS (
   SELECT b.customer_unique_id, o.order_id, o.order_purchase_timestamp AS ts, p.payment_value, rv.review_score,
@@ -129,6 +141,10 @@ SELECT customer_unique_id, """ + ", ".join(
     f"({c} - (SELECT avg({c}) FROM i)) / coalesce(nullif((SELECT stddev_pop({c}) FROM i), 0), 1) AS {c}"
     for c in CUSTOMER_FEATURES) + " FROM i"
 
+CUSTOMER_FEATURE_CORR_SQL = f"WITH x AS ({CUSTOMER_FEATURES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS corr FROM x"
+    for a, b in combinations(CUSTOMER_FEATURES, 2))
+
 REORDER_COLUMNS = ["u_orders", "u_basket", "u_reorder", "u_days", "p_rows", "p_reorder", "p_cart", "up_rows",
                    "up_first", "up_reorder"]
 

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.numeric import ratio, round_even
-from shopmetrics.operators.ranking import global_running, top_k
+from shopmetrics.operators.ranking import global_rank, global_running, top_k
 from shopmetrics.sources.tables import Tables
 
 
+def _rated_lines(t: Tables) -> DataFrame:
+    """Per seller: pairs of line and review (review_rows) and the sum of their scores."""
+    # Reviews per order are pre-aggregated so the join does not fan lines out per review.
+    per_order = t.reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("s"))
+    return (t.lines.select("order_id", "seller_id").join(per_order, "order_id")
+            .groupBy("seller_id").agg(F.sum("n").alias("review_rows"), F.sum("s").alias("_score_sum")))
+
+
 def seller_leaderboard(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
     """Per seller: revenue, distinct orders, order value, line-review pairs and mean rating
     (rating only with at least ``min_reviews`` pairs)."""
@@ -18,11 +26,7 @@ def seller_leaderboard(spark: SparkSession, data_dir: str, min_reviews: int = 20
     lines = t.lines.select("order_id", "seller_id", "price")
     sales = lines.groupBy("seller_id").agg(F.sum("price").alias("revenue"),
                                            F.count_distinct("order_id").alias("orders"))
-    # Reviews per order are pre-aggregated so the join does not fan lines out per review.
-    per_order = t.reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("s"))
-    rated = (lines.select("order_id", "seller_id").join(per_order, "order_id")
-             .groupBy("seller_id").agg(F.sum("n").alias("review_rows"), F.sum("s").alias("_score_sum")))
-    return (sales.join(rated, "seller_id", "left")
+    return (sales.join(_rated_lines(t), "seller_id", "left")
             .select("seller_id", "revenue", "orders", ratio("revenue", "orders").alias("aov"),
                     F.coalesce("review_rows", F.lit(0)).cast("bigint").alias("review_rows"),
                     F.when(F.col("review_rows") >= min_reviews,
@@ -41,6 +45,22 @@ FROM s LEFT JOIN r ON r.seller_id = s.seller_id
 """
 
 
+def seller_rating_leaders(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
+    """All sellers with at least ``min_reviews`` line-review pairs, ranked by mean rating."""
+    rated = _rated_lines(Tables(spark, data_dir)).where(F.col("review_rows") >= min_reviews).select(
+        "seller_id", ratio("_score_sum", "review_rows").alias("avg_rating"), F.col("review_rows").alias("reviews"))
+    ranked = global_rank(rated, [F.desc("avg_rating"), F.asc("seller_id")], out="rank", total="_n")
+    return ranked.select(F.col("rank").cast("int"), "seller_id", "avg_rating", "reviews")
+
+
+SELLER_RATING_LEADERS_SQL = """
+SELECT row_number() OVER (ORDER BY avg_rating DESC, seller_id)::INTEGER AS rank, seller_id, avg_rating, reviews
+FROM (SELECT l.seller_id, avg(r.review_score) AS avg_rating, count(*) AS reviews
+      FROM shop_order_lines l JOIN (SELECT DISTINCT * FROM shop_reviews) r ON r.order_id = l.order_id
+      GROUP BY 1 HAVING count(*) >= 20)
+"""
+
+
 def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sellers per seller state."""
     t = Tables(spark, data_dir)

@@ -47,6 +47,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("product_id", S), ("product_category_name", S), ("product_photos_qty", I), ("product_weight_g", L)),
     "shop_sellers": _schema(
         ("seller_id", S), ("seller_zip_code_prefix", S), ("seller_city", S), ("seller_state", S)),
+    "shop_geolocation": _schema(
+        ("geolocation_zip_code_prefix", S), ("geolocation_lat", D), ("geolocation_lng", D), ("geolocation_city", S),
+        ("geolocation_state", S)),
     "category_names": _schema(("product_category_name", S), ("product_category_name_english", S)),
     "basket_orders": _schema(
         ("order_id", L), ("user_id", L), ("eval_set", S), ("order_number", I), ("order_dow", I),

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from shopmetrics.session import build_session
-from shopmetrics.sources.tables import RAW_TABLES
+from shopmetrics.sources.tables import RAW_SCHEMAS
 
 
 def data_root() -> str:
@@ -37,7 +37,7 @@ def sf001() -> str:
 def duck(sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()

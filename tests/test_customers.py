@@ -8,6 +8,8 @@ from tests.conftest import assert_frames_match
 
 CASES = [
     (c.customer_spend_top20, c.CUSTOMER_SPEND_TOP20_SQL, ["rank"]),
+    (c.customer_orders_summary, c.CUSTOMER_ORDERS_SUMMARY_SQL, None),
+    (c.purchase_cohorts, c.PURCHASE_COHORTS_SQL, ["cohort", "months_since"]),
     (c.purchase_frequency, c.PURCHASE_FREQUENCY_SQL, ["orders"]),
     (c.rfm_scores, c.RFM_SCORES_SQL, ["customer_unique_id"]),
     (c.rfm_segments, c.RFM_SEGMENTS_SQL, ["segment"]),

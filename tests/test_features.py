@@ -7,6 +7,7 @@ from tests.conftest import assert_frames_match
 
 CASES = [
     (f.customer_features, f.CUSTOMER_FEATURES_SQL, ["customer_unique_id"]),
+    (f.customer_feature_corr, f.CUSTOMER_FEATURE_CORR_SQL, ["col_a", "col_b"]),
     (f.reorder_dataset, f.REORDER_DATASET_SQL, ["user_id", "product_id"]),
     (f.daily_features, f.DAILY_FEATURES_SQL, ["date"]),
 ]

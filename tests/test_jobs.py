@@ -125,3 +125,14 @@ def test_oversampling_balances_classes(spark, sf001):
     real = rows[rows.synthetic == 0]
     synth = rows[rows.synthetic == 1]
     assert len(synth) > 0 and synth.tenure.between(real.tenure.min(), real.tenure.max()).all()
+
+
+def test_next_baskets_are_ranked_by_the_saved_model(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    scored = reorder_models.reorder_scoring(spark, data_dir).toPandas()
+    orders = spark.read.parquet(f"{data_dir}/basket_orders.parquet").toPandas()
+    assert set(scored.user_id) == set(orders[orders.eval_set == "test"].user_id)
+    assert scored.probability.between(0, 1).all() and (scored.predicted == (scored.probability >= 0.2)).all()
+    for _, rows in scored.groupby("user_id"):
+        ordered = rows.sort_values(["probability", "product_id"], ascending=[False, True])
+        assert list(ordered["rank"]) == list(range(1, len(rows) + 1))

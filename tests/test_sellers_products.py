@@ -2,12 +2,16 @@
 
 import pytest
 
+from shopmetrics.plans import places
 from shopmetrics.plans import products as p
 from shopmetrics.plans import sellers as s
 from tests.conftest import assert_frames_match
 
 CASES = [
     (s.seller_leaderboard, s.SELLER_LEADERBOARD_SQL, ["seller_id"]),
+    (s.seller_rating_leaders, s.SELLER_RATING_LEADERS_SQL, ["rank"]),
+    (places.zip_locations, places.ZIP_LOCATIONS_SQL, ["geolocation_zip_code_prefix"]),
+    (places.shipping_lanes, places.SHIPPING_LANES_SQL, ["seller_state", "customer_state"]),
     (s.sellers_by_state, s.SELLERS_BY_STATE_SQL, ["seller_state"]),
     (s.seller_pareto_curve, s.SELLER_PARETO_CURVE_SQL, ["rank"]),
     (s.seller_pareto_80, s.SELLER_PARETO_80_SQL, None),
