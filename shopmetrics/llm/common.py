@@ -52,8 +52,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """All words of a text in order; none for a null or blank text."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES, -1))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES, -1), "")
 
 
 def shingle_hashes(words: Column, length: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.llm.common import SPACE_CHARS, counted, let, read_table, saved, shingle_hashes, words_of
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 FEATURES = ("word_length", "symbol_share", "line_repeats", "word_repeats")
 # Least standard deviations of the features: in most groups nearly all documents have no repeats at
@@ -43,18 +43,25 @@ def repeated_words(hashes: Column, length: int) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
 
 
+def repeated_lines(text: Column) -> Column:
+    """Number of lines with a word that equal an earlier line."""
+    repeats = lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+    with_words = lambda lines: F.filter(lines, lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
+    # Most texts repeat no line at all, so that blank lines needn't be told apart.
+    return let(F.split(text, "\n", -1), lambda lines: F.when(repeats(lines) == 0, F.lit(0)).otherwise(
+        let(with_words(lines), repeats)))
+
+
 def text_statistics(text: Column) -> Column:
     """Struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of a whole text."""
     text = F.coalesce(text, F.lit(""))
-    without = lambda chars: F.length(F.translate(text, chars, ""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-    words = let(words_of(text), lambda w: F.struct(
-        F.size(w).alias("count"), repeated_words(shingle_hashes(w, REPEAT_WINDOW), REPEAT_WINDOW).alias("repeats")))
-    return let(words, lambda w: F.struct(
-        w["count"].cast("bigint").alias("n_words"), without(SPACE_CHARS).cast("bigint").alias("word_chars"),
-        (F.length(text) - without(SYMBOLS)).cast("bigint").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        w["repeats"].cast("bigint").alias("n_repeat_words")))
+    counts = let(words_of(text), lambda w: F.struct(
+        F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
+        repeated_words(shingle_hashes(w, REPEAT_WINDOW), REPEAT_WINDOW).cast("bigint").alias("n_repeat_words")))
+    return let(counts, lambda c: F.struct(
+        c["n_words"].alias("n_words"), c["word_chars"].alias("word_chars"),
+        (F.size(F.split(text, SYMBOLS, -1)) - 1).cast("bigint").alias("n_symbols"),
+        repeated_lines(text).cast("bigint").alias("n_dup_lines"), c["n_repeat_words"].alias("n_repeat_words")))
 
 
 def _features(stats: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Adds the squared Mahalanobis distance from the estimate of the row's pool."""
+    """Adds the squared Mahalanobis distance from the estimate of the row's pool; null without a pool."""
     joined = rows.join(estimates, "pool", "left")
     for i, feature in enumerate(FEATURES):
         known = sum((F.col(f"l_{i}{j}") * F.col(f"z_{j}") for j in range(i)), F.lit(0.0))
@@ -93,18 +100,24 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, squared.alias("distance"))
 
 
-def _medians(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pool").agg(F.percentile_approx("distance", 0.5, 10000).alias("median"))
+def robust_distances(rows: DataFrame, pools: int, steps: int = 3) -> DataFrame:
+    """Adds ``distance`` to rows with a pool and features: squared Mahalanobis distance under the concentrated
+    estimate, scaled so that its median is that of normally distributed data. ``pools`` is the number of pools at most;
+    rows without a pool take no part and get null."""
+    members = rows.filter(F.col("pool").isNotNull()).select("pool", *FEATURES)
+
+    def per_pool(table: DataFrame) -> DataFrame:
+        return counted(saved(table), pools)
 
+    def medians(estimates: DataFrame) -> DataFrame:
+        return per_pool(_distances(members, estimates).groupBy("pool").agg(
+            F.percentile_approx("distance", 0.5, 10000).alias("median")))
 
-def robust_distances(rows: DataFrame, steps: int = 3) -> DataFrame:
-    """Adds ``distance`` to rows of (pool, features...): squared Mahalanobis distance under the
-    concentrated estimate, scaled so that its median is that of normally distributed data."""
-    measured = saved(_distances(rows, saved(_estimates(rows))))
+    estimates = per_pool(_estimates(members))
     for _ in range(steps):
-        half = measured.join(saved(_medians(measured)), "pool").filter("distance <= median")
-        measured = saved(_distances(rows, saved(_estimates(half))))
-    return measured.join(saved(_medians(measured)), "pool").withColumn(
+        half = _distances(members, estimates).join(medians(estimates), "pool").filter("distance <= median")
+        estimates = per_pool(_estimates(half))
+    return _distances(rows, estimates).join(medians(estimates), "pool", "left").withColumn(
         "distance", F.col("distance") * CHI2_4_MEDIAN / F.greatest("median", F.lit(CHI2_4_MEDIAN / 4))).drop("median")
 
 
@@ -116,24 +129,24 @@ def document_key() -> Column:
 def quality_verdicts(docs: DataFrame, max_distance: float = 60.0, least_group: int = 200) -> DataFrame:
     """Statistics and verdict of every document row of (doc_id, text, lang, source).
 
-    Returns row (an internal row number), doc_id, key (see document_key), the statistics, base_failed, distance and kept.
+    Returns doc_id, key (see document_key), the statistics, base_failed, distance and kept.
     A null text counts as empty and fails. Null languages and sources form groups of their own.
     Repeated rows are judged one by one. Groups under ``least_group`` documents share an estimate
     per language. ``max_distance`` is a squared distance far beyond the spread of normal data, so that
     only texts unlike the rest of their group go.
     """
-    stats = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", document_key().alias("key"),
-                        F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-                        text_statistics(F.col("text")).alias("stats"))
-    flat = saved(stats.select("row", "doc_id", "key", "lang", "source", "stats.*").withColumn(
+    stats = docs.select("doc_id", document_key().alias("key"), F.coalesce("lang", F.lit("")).alias("lang"),
+                        F.coalesce("source", F.lit("")).alias("source"), text_statistics(F.col("text")).alias("stats"))
+    flat = saved(stats.select("doc_id", "key", "lang", "source", "stats.*").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
-    passed = _features(flat.filter(~F.col("base_failed")))
-    sizes = saved(passed.groupBy("lang", "source").count())
+    sizes = saved(flat.filter(~F.col("base_failed")).groupBy("lang", "source").count())
+    groups = sizes.count()
     pool = F.when(F.col("count") >= least_group, F.concat_ws("\x1f", "lang", "source")).otherwise(F.col("lang"))
-    pooled = saved(passed.join(sizes, ["lang", "source"]).withColumn("pool", pool).select("row", "pool", *FEATURES))
-    judged = robust_distances(pooled).select("row", "distance")
-    return flat.join(judged, "row", "left").withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance))
+    pooled = _features(flat.join(counted(sizes, groups), ["lang", "source"], "left").withColumn(
+        "pool", F.when(~F.col("base_failed"), pool)))
+    return robust_distances(pooled, groups).withColumn(
+        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)).drop(
+        "lang", "source", "count", "pool", *FEATURES)
 
 
 def good_documents(docs: DataFrame, max_distance: float = 60.0, least_group: int = 200) -> DataFrame:
