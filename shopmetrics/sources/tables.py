@@ -80,7 +80,6 @@ ROW_IDENTITY = {
 }
 
 
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -105,9 +104,10 @@ def lenient_timestamp(name: str, fmt: str | None = None):
 
 
 def dedupe(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeated rows of a raw table (see module docstring)."""
+    """Drop exact repeated rows of a raw table (see module docstring). Rows are placed by order, so that a join or
+    grouping by order that follows needs no second shuffle."""
     keys = ROW_IDENTITY.get(name)
-    return df.dropDuplicates(keys) if keys else df
+    return df.repartition("order_id").dropDuplicates(keys) if keys else df
 
 
 class Tables:

@@ -4,6 +4,7 @@ broadcast, and column pruning / filter push-down reaching the Parquet scans."""
 import pytest
 
 from shopmetrics.plans import customers, delivery, grocery, marketplace, sellers
+from shopmetrics.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -37,3 +38,14 @@ def test_status_filter_pushed_to_scan(spark, sf001):
     df = delivery.delivery_summary(spark, sf001)
     scans = [line for line in plan_of(df).splitlines() if "FileScan" in line and "shop_orders" in line]
     assert any("EqualTo(order_status,delivered)" in s for s in scans)
+
+
+def test_basket_lines_are_shuffled_once_for_repeats_and_orders(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = Tables(spark, sf001)
+        plan = plan_of(t.basket_lines.join(t.basket_orders, "order_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -215,3 +215,14 @@ def test_operators_with_a_hot_key(spark):
     pairs = {(r["item_a"], r["item_b"]): r["orders"] for r in pair_counts(
         spark.createDataFrame(baskets + baskets[:3], "order_id string, item string"), "order_id", "item").collect()}
     assert len(pairs) == 30 * 29 // 2 and pairs[("i1", "i2")] == 6 and pairs[("i0", "i1")] == 1
+
+
+def test_pairs_of_a_large_group_are_spread_over_blocks(spark):
+    from shopmetrics.operators.pairs import cosine_pairs, pair_counts
+    baskets = [("large", f"i{j:03d}") for j in range(120)] + [("small", "i000"), ("small", "i119"), ("small", None)]
+    df = spark.createDataFrame(baskets, "order_id string, item string")
+    counts = {(r["item_a"], r["item_b"]): r["orders"] for r in pair_counts(df, "order_id", "item", block_items=10).collect()}
+    assert counts == {(f"i{a:03d}", f"i{b:03d}"): 2 if (a, b) == (0, 119) else 1 for b in range(120) for a in range(b)}
+    shared = [(f"p{j}", "x") for j in range(260)] + [(f"p{j}", "y") for j in range(247, 507)]
+    vectors = spark.createDataFrame([(p, i, 1.0) for p, i in shared], "person string, item string, v double")
+    assert [r["similarity"] for r in cosine_pairs(vectors, "person", "item", "v").collect()] == [0.05, 0.05]
