@@ -2,9 +2,10 @@
 
 Every document gets a vector of transformed statistics. Per language and source, the minimum
 covariance determinant is approached by concentration steps: estimate centre and covariance from
-the half of the documents that lie closest to the present estimate, and repeat. Documents whose
-Mahalanobis distance from that robust centre is too large are rejected. Groups that are too small
-for an estimate of their own share one per language.
+the half of the documents that lie closest to the present estimate, and repeat. Each estimate is
+blended with that of the whole language, which counts as a fixed number of documents: it decides in
+tiny groups and hardly matters in large ones. Documents whose Mahalanobis distance from the blended
+centre is too large are rejected.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ FEATURES = ("word_length", "symbol_share", "line_repeats", "word_repeats")
 LEAST_SPREAD = {"word_length": 0.05, "symbol_share": 0.25, "line_repeats": 0.5, "word_repeats": 1.0}
 # Median of a chi-squared variable with four degrees of freedom; scales the half's covariance.
 CHI2_4_MEDIAN = 3.3567
+# Places of a covariance's lower triangle, and the columns of an estimate.
+LOWER = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
+PARAMETERS = [f"m_{i}" for i in range(len(FEATURES))] + [f"c_{i}{j}" for i, j in LOWER]
 
 
 def repeated_words(hashes: Column, length: int) -> Column:
@@ -74,51 +78,77 @@ def _features(stats: DataFrame) -> DataFrame:
         "word_repeats": per_hundred("n_repeat_words", "n_words")})
 
 
+def _factored(sums: DataFrame, least: float = 1.0) -> DataFrame:
+    """Replaces covariances c_ij by their Cholesky factor l_ij, whose diagonal is kept above ``least`` times the
+    least spread."""
+    for i, j in LOWER:
+        rest = F.col(f"c_{i}{j}") - sum((F.col(f"l_{i}{n}") * F.col(f"l_{j}{n}") for n in range(j)), F.lit(0.0))
+        floor = (least * LEAST_SPREAD[FEATURES[i]]) ** 2
+        sums = sums.withColumn(f"l_{i}{j}", F.sqrt(F.greatest(rest, F.lit(floor))) if i == j else rest / F.col(f"l_{j}{j}"))
+    return sums.drop(*[f"c_{i}{j}" for i, j in LOWER])
+
+
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Per pool: centre m_i and Cholesky factor l_ij of the covariance, whose diagonal is kept above
-    the least spread."""
-    k = range(len(FEATURES))
-    sums = rows.groupBy("pool").agg(
+    """Per pool: centre m_i and factor l_ij of the covariance."""
+    return _factored(rows.groupBy("pool").agg(
         *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}{j}") for i in k for j in range(i + 1)])
-    for i in k:
-        for j in range(i + 1):
-            rest = F.col(f"c_{i}{j}") - sum((F.col(f"l_{i}{n}") * F.col(f"l_{j}{n}") for n in range(j)), F.lit(0.0))
-            least = LEAST_SPREAD[FEATURES[i]]
-            factor = F.sqrt(F.greatest(rest, F.lit(least * least))) if i == j else rest / F.col(f"l_{j}{j}")
-            sums = sums.withColumn(f"l_{i}{j}", factor)
-    return sums.drop(*[f"c_{i}{j}" for i in k for j in range(i + 1)])
-
-
-def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Adds the squared Mahalanobis distance from the estimate of the row's pool; null without a pool."""
+        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}{j}") for i, j in LOWER]))
+
+
+def _distances(rows: DataFrame, estimates: DataFrame, *more: str) -> DataFrame:
+    """Adds the squared Mahalanobis distance from the estimate of the row's pool, null without a pool, and the
+    estimate's columns ``more``."""
     joined = rows.join(estimates, "pool", "left")
     for i, feature in enumerate(FEATURES):
         known = sum((F.col(f"l_{i}{j}") * F.col(f"z_{j}") for j in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"z_{i}", (F.col(feature) - F.col(f"m_{i}") - known) / F.col(f"l_{i}{i}"))
     squared = reduce(lambda a, b: a + b, [F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(FEATURES))])
-    return joined.select(*rows.columns, squared.alias("distance"))
-
+    return joined.select(*rows.columns, *more, squared.alias("distance"))
 
-def robust_distances(rows: DataFrame, pools: int, steps: int = 3) -> DataFrame:
-    """Adds ``distance`` to rows with a pool and features: squared Mahalanobis distance under the concentrated
-    estimate, scaled so that its median is that of normally distributed data. ``pools`` is the number of pools at most;
-    rows without a pool take no part and get null."""
-    members = rows.filter(F.col("pool").isNotNull()).select("pool", *FEATURES)
 
-    def per_pool(table: DataFrame) -> DataFrame:
-        return counted(saved(table), pools)
+def _medians(members: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per pool: number of documents and median distance."""
+    return _distances(members, estimates).groupBy("pool").agg(
+        F.count("*").alias("size"), F.percentile_approx("distance", 0.5, 10000).alias("median"))
 
-    def medians(estimates: DataFrame) -> DataFrame:
-        return per_pool(_distances(members, estimates).groupBy("pool").agg(
-            F.percentile_approx("distance", 0.5, 10000).alias("median")))
 
-    estimates = per_pool(_estimates(members))
+def _concentrated(members: DataFrame, pools: int, steps: int = 3) -> DataFrame:
+    """Robust estimate per pool."""
+    estimates = counted(saved(_estimates(members)), pools)
     for _ in range(steps):
-        half = _distances(members, estimates).join(medians(estimates), "pool").filter("distance <= median")
-        estimates = per_pool(_estimates(half))
-    return _distances(rows, estimates).join(medians(estimates), "pool", "left").withColumn(
-        "distance", F.col("distance") * CHI2_4_MEDIAN / F.greatest("median", F.lit(CHI2_4_MEDIAN / 4))).drop("median")
+        half = _distances(members, estimates).join(
+            counted(saved(_medians(members, estimates)), pools), "pool").filter("distance <= median")
+        estimates = counted(saved(_estimates(half)), pools)
+    return estimates
+
+
+def _blended(groups: DataFrame, estimates: DataFrame, language_weight: float) -> DataFrame:
+    """Per group (pool, language): its own estimate and its language's as one, weighted by the group's size.
+
+    The distance between both centres adds to the covariance. A group that is unlike its language as a whole thus
+    isn't rejected as a whole, unless it is tiny."""
+    own = estimates.select("pool", "size", *[F.col(c).alias(f"own_{c}") for c in PARAMETERS])
+    rest = estimates.select(F.col("pool").alias("language"), *[F.col(c).alias(f"all_{c}") for c in PARAMETERS])
+    share = F.col("size") / (F.col("size") + language_weight)
+    mean = lambda c: share * F.col(f"own_{c}") + (1 - share) * F.col(f"all_{c}")
+    apart = lambda i: F.col(f"own_m_{i}") - F.col(f"all_m_{i}")
+    return _factored(groups.join(own, "pool").join(rest, "language").select(
+        "pool", *[mean(f"m_{i}").alias(f"m_{i}") for i in range(len(FEATURES))],
+        *[(mean(f"c_{i}{j}") + share * (1 - share) * apart(i) * apart(j)).alias(f"c_{i}{j}") for i, j in LOWER]), 0.5)
+
+
+def robust_distances(rows: DataFrame, groups: DataFrame, n_groups: int, language_weight: float) -> DataFrame:
+    """Adds ``distance`` to rows with a pool, its language and features: squared Mahalanobis distance under the blended
+    estimate, scaled so that the median of a large pool is that of normally distributed data. ``groups`` has
+    the ``n_groups`` pairs of pool and language; rows without a pool take no part and get null."""
+    members = rows.filter(F.col("pool").isNotNull()).select(F.explode(F.array("pool", "language")).alias("pool"), *FEATURES)
+    estimates = _concentrated(members, 2 * n_groups)
+    scale = F.greatest(F.col("median") / CHI2_4_MEDIAN, F.lit(0.25))
+    scaled = saved(estimates.join(_medians(members, estimates), "pool").select(
+        "pool", "size", *[f"m_{i}" for i in range(len(FEATURES))],
+        *[(scale * sum((F.col(f"l_{i}{n}") * F.col(f"l_{j}{n}") for n in range(j + 1)), F.lit(0.0))).alias(f"c_{i}{j}")
+          for i, j in LOWER]))
+    return _distances(rows, counted(saved(_blended(groups, scaled, language_weight)), n_groups))
 
 
 def document_key() -> Column:
@@ -126,32 +156,31 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text", "lang", "source")
 
 
-def quality_verdicts(docs: DataFrame, max_distance: float = 60.0, least_group: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, max_distance: float = 60.0, language_weight: float = 100.0) -> DataFrame:
     """Statistics and verdict of every document row of (doc_id, text, lang, source).
 
     Returns doc_id, key (see document_key), the statistics, base_failed, distance and kept.
     A null text counts as empty and fails. Null languages and sources form groups of their own.
-    Repeated rows are judged one by one. Groups under ``least_group`` documents share an estimate
-    per language. ``max_distance`` is a squared distance far beyond the spread of normal data, so that
-    only texts unlike the rest of their group go.
+    Repeated rows are judged one by one. In the estimate of a group, its language counts as
+    ``language_weight`` documents. ``max_distance`` is a squared distance far beyond the spread of normal data,
+    so that only texts unlike the rest of their group go.
     """
     stats = docs.select("doc_id", document_key().alias("key"), F.coalesce("lang", F.lit("")).alias("lang"),
                         F.coalesce("source", F.lit("")).alias("source"), text_statistics(F.col("text")).alias("stats"))
     flat = saved(stats.select("doc_id", "key", "lang", "source", "stats.*").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
-    sizes = saved(flat.filter(~F.col("base_failed")).groupBy("lang", "source").count())
-    groups = sizes.count()
-    pool = F.when(F.col("count") >= least_group, F.concat_ws("\x1f", "lang", "source")).otherwise(F.col("lang"))
-    pooled = _features(flat.join(counted(sizes, groups), ["lang", "source"], "left").withColumn(
-        "pool", F.when(~F.col("base_failed"), pool)))
-    return robust_distances(pooled, groups).withColumn(
+    # A group's name starts with a digit, a language's doesn't.
+    pool, language = F.concat_ws("\x1f", F.length("lang"), "lang", "source"), F.concat(F.lit("\x1f"), "lang")
+    pooled = _features(flat.withColumns({"pool": F.when(~F.col("base_failed"), pool), "language": language}))
+    groups = saved(pooled.filter(F.col("pool").isNotNull()).select("pool", "language").distinct())
+    return robust_distances(pooled, groups, groups.count(), language_weight).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)).drop(
-        "lang", "source", "count", "pool", *FEATURES)
+        "lang", "source", "pool", "language", *FEATURES)
 
 
-def good_documents(docs: DataFrame, max_distance: float = 60.0, least_group: int = 200) -> DataFrame:
+def good_documents(docs: DataFrame, max_distance: float = 60.0, language_weight: float = 100.0) -> DataFrame:
     """The rows of ``docs`` that pass, with all columns."""
-    rejected = saved(quality_verdicts(docs, max_distance, least_group).filter(~F.col("kept")).select("key").distinct())
+    rejected = saved(quality_verdicts(docs, max_distance, language_weight).filter(~F.col("kept")).select("key").distinct())
     return docs.join(counted(rejected), document_key() == rejected["key"], "left_anti")
 
 
