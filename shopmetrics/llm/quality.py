@@ -2,7 +2,9 @@
 
 Every document gets a vector of transformed statistics. Per language and source, the minimum
 covariance determinant is approached by concentration steps: estimate centre and covariance from
-the half of the documents that lie closest to the present estimate, and repeat. Each estimate is
+the half of the documents that lie closest to the present estimate, and repeat until it settles.
+Frequent junk can attract such a search, so several run side by side from different starts, and the
+one with the smallest determinant counts. Each estimate is
 blended with that of the whole language, which counts as a fixed number of documents: it decides in
 tiny groups and hardly matters in large ones. Documents whose Mahalanobis distance from the blended
 centre is too large are rejected.
@@ -14,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopmetrics.llm.common import SPACE_CHARS, counted, let, read_table, saved, shingle_hashes, words_of
 
@@ -25,6 +28,11 @@ FEATURES = ("word_length", "symbol_share", "line_repeats", "word_repeats")
 LEAST_SPREAD = {"word_length": 0.05, "symbol_share": 0.25, "line_repeats": 0.5, "word_repeats": 1.0}
 # Median of a chi-squared variable with four degrees of freedom; scales the half's covariance.
 CHI2_4_MEDIAN = 3.3567
+# Distance of a standard normal variable's quartiles from its median.
+NORMAL_QUARTILE = 0.6745
+# Searches per pool, and the change of a determinant's logarithm below which one has settled.
+STARTS = 6
+SETTLED = 0.005
 # Places of a covariance's lower triangle, and the columns of an estimate.
 LOWER = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 PARAMETERS = [f"m_{i}" for i in range(len(FEATURES))] + [f"c_{i}{j}" for i, j in LOWER]
@@ -88,11 +96,20 @@ def _factored(sums: DataFrame, least: float = 1.0) -> DataFrame:
     return sums.drop(*[f"c_{i}{j}" for i, j in LOWER])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Per pool: centre m_i and factor l_ij of the covariance."""
-    return _factored(rows.groupBy("pool").agg(
-        *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}{j}") for i, j in LOWER]))
+def _starts(members: DataFrame) -> DataFrame:
+    """First estimates per pool and start: around the medians, and around a few documents chosen by hash."""
+    n = range(len(FEATURES))
+    found = members.groupBy("pool").agg(
+        *[F.percentile_approx(f, [0.25, 0.5, 0.75], 10000).alias(f"q_{i}") for i, f in enumerate(FEATURES)],
+        *[F.min_by(F.array(*FEATURES), F.xxhash64(F.lit(k), *FEATURES)).alias(f"document_{k}") for k in range(1, STARTS)])
+    centres = F.array(F.array(*[F.get(f"q_{i}", F.lit(1)) for i in n]), *[F.col(f"document_{k}") for k in range(1, STARTS)])
+    # Junk mostly lies to one side and widens only that one.
+    spread = lambda i: F.least(F.get(f"q_{i}", F.lit(1)) - F.get(f"q_{i}", F.lit(0)),
+                               F.get(f"q_{i}", F.lit(2)) - F.get(f"q_{i}", F.lit(1))) / NORMAL_QUARTILE
+    return _factored(found.select("*", F.posexplode(centres).alias("start", "centre")).select(
+        "pool", "start", *[F.get("centre", F.lit(i)).alias(f"m_{i}") for i in n],
+        *[(spread(i) * spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}{j}") for i, j in LOWER])).withColumn(
+        "volume", F.lit(float("inf")))
 
 
 def _distances(rows: DataFrame, estimates: DataFrame, *more: str) -> DataFrame:
@@ -112,14 +129,38 @@ def _medians(members: DataFrame, estimates: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.percentile_approx("distance", 0.5, 10000).alias("median"))
 
 
-def _concentrated(members: DataFrame, pools: int, steps: int = 3) -> DataFrame:
-    """Robust estimate per pool."""
-    estimates = counted(saved(_estimates(members)), pools)
-    for _ in range(steps):
-        half = _distances(members, estimates).join(
-            counted(saved(_medians(members, estimates)), pools), "pool").filter("distance <= median")
-        estimates = counted(saved(_estimates(half)), pools)
-    return estimates
+def _closest_half(members: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The next estimates: centre and covariance of the half of each pool that is closest to the present ones.
+
+    Moments are summed up per narrow ring of distances, so that one pass is enough; the ring in which the half
+    ends counts in part. ``volume`` is the logarithm of the determinant's root, and ``moving`` says that it still shrinks."""
+    ring = F.floor(16 * F.log2(F.col("distance") + 0.001))
+    key = ["pool", "start", "volume"]
+    rings = _distances(members, estimates, "start", "volume").groupBy(*key, ring.alias("ring")).agg(
+        F.count("*").alias("n"), *[F.sum(f).alias(f"s_{i}") for i, f in enumerate(FEATURES)],
+        *[F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"s_{i}{j}") for i, j in LOWER])
+    pool = Window.partitionBy(*key)
+    total, until = F.sum("n").over(pool), F.sum("n").over(pool.orderBy("ring"))
+    half = F.least(total, (total + len(FEATURES) + 1) / 2)
+    inside = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (half - until + F.col("n")) / F.col("n")))
+    mean = lambda c: F.sum(F.col("inside") * F.col(c)) / F.sum(F.col("inside") * F.col("n"))
+    sums = rings.withColumn("inside", inside).groupBy(*key).agg(
+        *[mean(f"s_{i}").alias(f"m_{i}") for i in range(len(FEATURES))],
+        *[(mean(f"s_{i}{j}") - mean(f"s_{i}") * mean(f"s_{j}")).alias(f"c_{i}{j}") for i, j in LOWER])
+    volume = sum((F.log(f"l_{i}{i}") for i in range(len(FEATURES))), F.lit(0.0))
+    return _factored(sums).withColumn("moving", volume < F.col("volume") - SETTLED).withColumn("volume", volume)
+
+
+def _concentrated(members: DataFrame, pools: int) -> DataFrame:
+    """Robust estimate per pool: the one with the smallest determinant of all starts."""
+    estimates = saved(_closest_half(members, counted(saved(_starts(members)), pools * STARTS)))
+    # Ends, as each round shrinks a determinant that has a lower limit.
+    while moving := estimates.filter("moving").count():
+        estimates = saved(_closest_half(members, counted(estimates.filter("moving"), moving)).unionByName(
+            estimates.filter(~F.col("moving"))))
+    names = [c for c in estimates.columns if c[:2] in ("m_", "l_")]
+    best = estimates.groupBy("pool").agg(F.min_by(F.struct(*names), F.struct("volume", "start")).alias("best"))
+    return counted(saved(best.select("pool", "best.*")), pools)
 
 
 def _blended(groups: DataFrame, estimates: DataFrame, language_weight: float) -> DataFrame:
