@@ -6,7 +6,7 @@ back.
 
 Long conversations are cut into windows at turn limits. Where a turn falls is decided by the prefix sum of
 turn lengths alone, so no window depends on how earlier ones were filled. Every window starts with the
-system turn and the last turns of the window before, up to a limit; these give context and carry no loss.
+system turn and the last turns of the window before, as far as they fit; these give context and carry no loss.
 The loss mask covers each assistant text exactly once.
 """
 
@@ -47,13 +47,17 @@ def _windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).withColumn("size", length).withColumn("at", F.sum("size").over(in_order) - F.col("size"))
     step = max(1, budget - history)
-    gathered = placed.groupBy("conv_id", F.floor(F.col("at") / step).alias("window")).agg(
+    stride = F.floor(F.col("at") / step)
+    # Only the last turn of a stride can end beyond the budget; it gets the next window for itself.
+    beyond = F.col("at") + F.col("size") > stride * step + budget
+    gathered = placed.groupBy("conv_id", (2 * stride + beyond.cast("bigint")).alias("window")).agg(
         F.array_sort(F.collect_list(F.struct("at", "role", "text", "size").cast(TURN))).alias("turns"))
     by_window = Window.partitionBy("conv_id").orderBy("window")
     first = F.first(F.get("turns", F.lit(0))).over(by_window)
     is_system = lambda t: (t["at"] == 0) & (t["role"] == "system")
+    last = F.element_at("turns", -1)
     recent = F.filter(F.lag("turns").over(by_window), lambda t: (
-        F.get("turns", F.lit(0))["at"] - t["at"] <= history) & ~is_system(t))
+        F.get("turns", F.lit(0))["at"] - t["at"] <= history) & (last["at"] + last["size"] - t["at"] <= budget) & ~is_system(t))
     system = F.filter(F.array(first), lambda t: is_system(t) & (F.get("turns", F.lit(0))["at"] > 0))
     return gathered.select("conv_id", "window", "turns", F.concat(
         system, F.coalesce(recent, F.array().cast(f"array<{TURN}>"))).alias("context"))
@@ -64,7 +68,8 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
 
     Returns one row per window: conv_id, window, text, n_context (leading turns repeated from before) and
     loss, spans (start, end) of assistant texts in code points. Lengths are counted in words plus marks; a window
-    has at most ``budget`` of them besides the system turn and what its last turn exceeds, as turns are never cut.
+    has at most ``budget`` of them besides the repeated system turn. Only a single turn that is longer exceeds it, as
+    turns are never cut. Windows are numbered in order, with gaps.
 
     Null roles and texts are empty, a null conv_id is a conversation of its own. Turns with equal or null numbers
     are ordered by role and text, and repeated rows are turns like any other.
