@@ -52,7 +52,8 @@ def sales_forecast_30d(spark: SparkSession, data_dir: str, min_revenue: float =
                        (F.col("prediction") + F.lit(hi)).alias("upper_bound"), F.col("revenue").alias("actual"))
 
 
-def _errors(df: DataFrame, model: str, pred: str) -> DataFrame:
+def model_errors(df: DataFrame, model: str, pred: str) -> DataFrame:
+    """One row of errors of column ``pred`` against ``revenue``; ``_test_mean`` holds the mean revenue of all rows."""
     err = F.col(pred) - F.col("revenue")
     return df.agg(
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -74,7 +75,7 @@ def forecast_baselines(spark: SparkSession, data_dir: str, train_share: float =
     test = test.withColumn("_test_mean", F.avg("revenue").over(Window.partitionBy()))
     out = None
     for model, col in (("mean", "mean"), ("lag_1", "lag_1"), ("lag_7", "lag_7"), ("roll_mean_7", "roll_mean_7")):
-        part = _errors(test, model, col)
+        part = model_errors(test, model, col)
         out = part if out is None else out.unionByName(part)
     return out
 
