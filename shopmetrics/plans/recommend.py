@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.numeric import clamp01, md5_bucket
-from shopmetrics.operators.factors import fit_factor_model
+from shopmetrics.functions.numeric import md5_bucket
+from shopmetrics.operators.factors import FactorModel, fit_factor_model
 from shopmetrics.operators.pairs import cosine_pairs, nearest
 from shopmetrics.operators.ranking import top_k, top_k_per_group
 from shopmetrics.operators.sparse_neighbors import top_k_dot_neighbors
 from shopmetrics.plans.common import grocery_rows
 from shopmetrics.plans.customers import purchase_history
-from shopmetrics.session import data_tag, new_run_dir, saved
+from shopmetrics.session import data_tag, latest_run_dir, new_run_dir, saved
 from shopmetrics.sources.tables import Tables
 
 # Stop words left out of product text terms.
@@ -129,21 +129,37 @@ def _fit_marketplace_model(spark: SparkSession, data_dir: str):
     return t, ratings, model
 
 
+def _model_name(spark: SparkSession, data_dir: str) -> str:
+    return f"factor_ratings-{data_tag(spark, data_dir)}"
+
+
 def factor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent-factor model of purchase counts per (person, product); clipped prediction for
     every observed pair. The fitted model is saved in a new run folder of the work folder."""
     _, ratings, model = _fit_marketplace_model(spark, data_dir)
-    model.save(new_run_dir(spark, "models", f"factor_ratings-{data_tag(spark, data_dir)}"))
+    model.save(new_run_dir(spark, "models", _model_name(spark, data_dir)))
     return model.predict_pairs(ratings).select(
         F.col("user").alias("customer_unique_id"), F.col("item").alias("product_id"),
         F.col("rating").cast("bigint"), "predicted")
 
 
-def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` best unbought model products per person with English category and a price."""
-    t, ratings, model = _fit_marketplace_model(spark, data_dir)
-    unbought = model.unseen_candidates(ratings.select("user", "item"))
-    best = top_k_per_group(unbought, ["user"], k, [F.desc("predicted"), F.asc("item")])
+def saved_factor_model(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The newest model of factor_ratings for these tables; fits and saves one if there is none."""
+    name = _model_name(spark, data_dir)
+    path = latest_run_dir(spark, "models", name, marker="params/_SUCCESS")
+    if path is None:
+        path = new_run_dir(spark, "models", name)
+        _fit_marketplace_model(spark, data_dir)[2].save(path)
+    return FactorModel.load(spark, path)
+
+
+def recommendations_for(spark: SparkSession, data_dir: str, persons: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """user_recommendations, for all persons of the model or only those listed (customer_unique_id)."""
+    t = Tables(spark, data_dir)
+    bought = _marketplace_ratings(t).select("user", "item")
+    if persons is not None:
+        bought = bought.join(persons.select(F.col("customer_unique_id").alias("user")), "user", "left_semi")
+    best = saved(saved_factor_model(spark, data_dir).best_unseen(bought, k))
     info = (t.products.select(F.col("product_id").alias("item"), "product_category_name")
             .join(t.category_names, "product_category_name", "left")
             .join(t.lines.groupBy(F.col("product_id").alias("item")).agg(F.min("price").alias("price")), "item", "left"))
@@ -153,11 +169,20 @@ def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
                     "price"))
 
 
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best unbought products per person by the saved latent-factor model, with English category and a price."""
+    return recommendations_for(spark, data_dir)
+
+
+def last_products(history: DataFrame) -> DataFrame:
+    """(customer_unique_id, last_product_id): the most recent product each person received."""
+    return history.groupBy("customer_unique_id").agg(
+        F.max_by("product_id", F.struct("purchase_date", "order_id", "product_id")).alias("last_product_id"))
+
+
 def similar_to_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the similarity list of the most recent product they received."""
-    hist = purchase_history(spark, data_dir)
-    last = hist.groupBy("customer_unique_id").agg(
-        F.max_by("product_id", F.struct("purchase_date", "order_id", "product_id")).alias("last_product_id"))
+    last = last_products(purchase_history(spark, data_dir))
     sims = item_similarity(spark, data_dir)
     return (last.join(sims, last.last_product_id == sims.product_id)
             .select("customer_unique_id", "last_product_id", "rank_idx", "similar_product_id", "similarity"))
@@ -186,14 +211,11 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     lo, hi = per_name.agg(F.min("n"), F.max("n")).first()
     popularity = per_name.select("item", (F.when(F.lit(hi) == F.lit(lo), F.lit(0.0)).otherwise(
         (F.col("n") - F.lit(lo)) / F.lit(float((hi or 0) - (lo or 0)) or 1.0))).alias("popularity"))
-    # Every user meets every purchased name (a fixed-size product dimension), minus the names
-    # the user already bought.
-    unbought = model.unseen_candidates(counts.select("user", "item"), popularity)
-    scored = unbought.withColumn(
-        "hybrid_score", F.lit(0.7) * clamp01(F.col("predicted") / F.lit(float(max_count))) + F.lit(0.3) * F.col("popularity"))
-    best = top_k_per_group(scored, ["user"], k, [F.desc("hybrid_score"), F.asc("item")])
-    return best.select(F.col("user").alias("user_id"), "rank", F.col("item").alias("product_name"), "hybrid_score",
-                       "popularity")
+    best = saved(model.best_unseen(counts.select("user", "item"), k, popularity.withColumn("extra", 0.3 * F.col("popularity")),
+                                   weight=0.7 / max_count, cap=max_count))
+    return best.join(popularity, "item").select(
+        F.col("user").alias("user_id"), "rank", F.col("item").alias("product_name"),
+        F.least("score", F.lit(1.0)).alias("hybrid_score"), "popularity")
 
 
 def recommendation_eval(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

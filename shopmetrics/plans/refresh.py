@@ -47,6 +47,21 @@ def refresh_all(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
+def mart_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the marts of the tables in ``data_dir`` are kept in the work folder."""
+    return work_dir(spark, f"marts-{data_tag(spark, data_dir)}")
+
+
+def ensure_marts(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Builds those of the named marts that have no published version yet; returns their root."""
+    root = mart_root(spark, data_dir)
+    for name in names:
+        if not published_versions(spark, root, name):
+            job, key = MARTS[name]
+            publish(job(spark, data_dir), root, name, new_run_id(), key)
+    return root
+
+
 def missing_marts(spark: SparkSession, root: str) -> list[str]:
     return [name for name in MARTS if not published_versions(spark, root, name)]
 
@@ -58,7 +73,7 @@ def refresh_if_missing(spark: SparkSession, data_dir: str, root: str) -> DataFra
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts under the work folder's ``marts`` directory."""
-    return refresh_all(spark, data_dir, work_dir(spark, f"marts-{data_tag(spark, data_dir)}"))
+    return refresh_all(spark, data_dir, mart_root(spark, data_dir))
 
 
 def main(argv: list[str] | None = None) -> None:

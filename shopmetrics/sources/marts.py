@@ -9,10 +9,17 @@ the storage owner, not to the job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics.session import new_run_id
 
+LOOKUP_LAYOUT = {"parquet.block.size": str(8 << 20), "parquet.page.row.count.limit": "1000"}
+KEY_RANGES = 16
+
 __all__ = ["new_run_id", "publish", "published_versions", "read_mart", "lookup", "lookup_many"]
 
 
@@ -39,13 +46,14 @@ def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
 def publish(df: DataFrame, root: str, name: str, run_id: str, layout_key: str | None = None) -> int:
     """Write a new version of a mart and return its row count.
 
-    ``layout_key`` range-partitions and sorts the files by that column, so keyed lookups read
-    few row groups (Parquet min/max statistics prune the rest)."""
-    out = df
-    if layout_key:
-        out = out.repartitionByRange(layout_key).sortWithinPartitions(layout_key)
+    ``layout_key`` range-partitions and sorts the files by that column, in small row groups and pages, so that
+    keyed lookups read few of them (Parquet min/max statistics prune the rest)."""
     path = f"{root.rstrip('/')}/{name}/run={run_id}"
-    out.write.mode("errorifexists").parquet(path)
+    if layout_key:
+        df.repartitionByRange(layout_key).sortWithinPartitions(layout_key).write.mode("errorifexists").options(
+            **LOOKUP_LAYOUT).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -61,7 +69,6 @@ def lookup(spark: SparkSession, root: str, name: str, key: str, value, order_by:
            limit: int | None = None) -> DataFrame:
     """Rows of a mart for one key value. Marts laid out by the key keep the value in a few row
     groups, so the pushed-down equality filter skips the rest of the files."""
-    from pyspark.sql import functions as F
     df = read_mart(spark, root, name).where(F.col(key) == F.lit(value))
     if order_by:
         df = df.orderBy(*order_by)
@@ -69,5 +76,12 @@ def lookup(spark: SparkSession, root: str, name: str, key: str, value, order_by:
 
 
 def lookup_many(spark: SparkSession, root: str, name: str, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of a mart for every key in a DataFrame of keys (semi-join; no key list on the driver)."""
-    return read_mart(spark, root, name).join(keys.select(key).distinct(), key, "left_semi")
+    """Rows of a mart for every key in a DataFrame of keys.
+
+    The keys themselves stay distributed. Only the ends of up to KEY_RANGES ranges that hold them all reach the driver; as
+    filters they let the scan skip what lies between, and a semi-join picks the exact keys."""
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    ranges = wanted.repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id().alias("part")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last")).collect()
+    near = reduce(or_, [F.col(key).between(r["first"], r["last"]) for r in ranges], F.lit(False))
+    return read_mart(spark, root, name).where(near).join(wanted, key, "left_semi")
