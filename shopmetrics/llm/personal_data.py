@@ -27,7 +27,7 @@ EMAIL = "(?:\\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-
 IP = "(?<![0-9])[0-9]++(?:\\.[0-9]++){3}"
 CARD = "[0-9](?:[\\x20-]?[0-9]){15,}+"
 PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
-LOOSE_EMAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20?[\\[(]at[\\])]\\x20?[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
+LOOSE_EMAIL = "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20?[\\[(]at[\\])]\\x20?[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
 LOOSE_PHONE = "(?<![0-9+.-])\\(?[0-9]{3}\\)?[\\x20.-][0-9]{3}[\\x20.-][0-9]{4}(?![0-9.-])"
 
 # Kinds in the order in which spans are listed; the first four are strict.

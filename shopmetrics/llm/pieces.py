@@ -17,7 +17,9 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -27,21 +29,26 @@ from shopmetrics.llm.common import read_table
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+ENTRY_BYTES = 200  # of a remembered result besides its characters
 
 
 class Remembered(dict):
-    """Results of a function; forgets all of them between texts once there are too many."""
+    """Results of a function within a bound of memory. Once half of ``most_bytes`` is taken, entries move to an older half,
+    from which they come back when asked for again; what stays there until the next move is forgotten."""
 
-    def __init__(self, function: Callable, most: int):
-        self.function, self.most = function, most
+    def __init__(self, function: Callable, most_bytes: int):
+        self.function, self.half, self.taken, self.older = function, most_bytes // 2, 0, {}
 
     def __missing__(self, key):
-        value = self[key] = self.function(key)
-        return value
-
-    def trim(self) -> None:
-        if len(self) > self.most:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if self.taken > self.half:
+            self.older, self.taken = dict(self), 0
             self.clear()
+        self.taken += ENTRY_BYTES + len(key) + (len(value) if isinstance(value, bytes) else 0)
+        self[key] = value
+        return value
 
 
 class PieceCodec:
@@ -68,9 +75,9 @@ class PieceCodec:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
         self.by_chunk = all(BLANK not in piece.lstrip(BLANK) for piece in self.ids)
-        self.stable = Remembered(lambda pieces: self.merged("".join(pieces)) == list(pieces), 500_000)
-        self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 600_000)
-        self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 600_000)
+        self.stable = Remembered(lambda pieces: self.merged("".join(pieces)) == list(pieces), 24 << 20)
+        self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 48 << 20)
+        self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 32 << 20)
 
     def merged(self, text: str) -> list[str]:
         """Segmentation by merging, for the few characters of one or two pieces."""
@@ -119,7 +126,6 @@ class PieceCodec:
         """Ids of a text as decimal numbers joined by commas, one string per chunk."""
         if not text:
             return []
-        self.stable.trim(), self.encoded.trim()
         chunks = (BLANK + text.replace(" ", BLANK)).split(BLANK)[1:]
         if not self.by_chunk:
             chunks = [BLANK + BLANK.join(chunks)]
@@ -138,7 +144,6 @@ class PieceCodec:
 
     def decode(self, ids: list[bytes]) -> str:
         """Text of ids in the form that encode returns. The blank put before the text goes again."""
-        self.decoded.trim()
         return b"".join(map(self.decoded.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
@@ -147,18 +152,32 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _shared_model(docs: DataFrame, model_path: str) -> Broadcast:
+    """The model file, half a megabyte for 32,000 pieces, read once and sent along."""
+    with open(model_path, "rb") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """Token ids of every document row, and the text they decode to: doc_id, ids, text.
+    """Token ids of every document row: doc_id, ids array<int>, without begin or end marks.
 
-    ids are decimal numbers joined by commas, without begin or end marks; ``split(ids, ',')`` cast to
-    array<int> gives them as numbers. Null and empty texts have no ids and decode to an empty text.
-    The model file, half a megabyte for 32,000 pieces, is read once and sent along.
-    """
-    with open(model_path, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    Null and empty texts have no ids. Other columns are left out; repeated rows are encoded each; an empty table gives no rows."""
+    model = _shared_model(docs, model_path)
+
+    @pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        codec = _codec(model.value)
+        return pd.Series([np.fromstring(b",".join(codec.encode(text or "")), np.int32, sep=",") for text in texts], dtype=object)
+
+    return docs.select("doc_id", encode(F.col("text")).alias("ids"))
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """doc_id, ids as decimal numbers joined by commas, and the text that they decode to. Otherwise as encode_documents."""
+    model = _shared_model(docs, model_path)
 
     @pandas_udf("ids string, text string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(model.value)
         rows = []
         for text in texts:
@@ -166,14 +185,14 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             rows.append((b",".join(ids).decode(), codec.decode(ids)))
         return pd.DataFrame(rows, columns=["ids", "text"])
 
-    return docs.select("doc_id", encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
+    return docs.select("doc_id", there_and_back(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
 
 def token_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, n_tokens and digests of ids and decoded text, for comparing tokenisations of a corpus."""
     ids = F.col("ids")
     commas = F.length(ids) - F.length(F.translate(ids, ",", ""))
-    return encode_documents(docs, model_path).select(
+    return round_trip(docs, model_path).select(
         "doc_id", F.when(ids == "", 0).otherwise(commas + 1).cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
