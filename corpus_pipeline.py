@@ -46,8 +46,7 @@ def piece_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Token ids of every document: doc_id, ids (array<int>) and n_tokens. The folder of the model file is
     $TOKENIZER_DIR."""
     encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    ids = F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(F.split("ids", ",").cast("array<int>"))
-    return encoded.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
