@@ -75,10 +75,16 @@ class PieceCodec:
             self.longest.add_word(piece, len(piece))
         self.longest.make_automaton()
         self.by_chunk = all(BLANK not in piece.lstrip(BLANK) for piece in self.ids)
-        self.stable = Remembered(lambda pieces: self.merged("".join(pieces)) == list(pieces), 24 << 20)
+        self.stable = Remembered(self.is_stable, 64 << 20)
         self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 48 << 20)
         self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 32 << 20)
 
+    def is_stable(self, pieces: str) -> bool:
+        """Whether merging gives back one piece, or two with a zero character between."""
+        cut = pieces.find("\0", 1)
+        parts = [pieces] if cut < 0 else [pieces[:cut], pieces[cut + 1:]]
+        return self.merged("".join(parts)) == parts
+
     def merged(self, text: str) -> list[str]:
         """Segmentation by merging, for the few characters of one or two pieces."""
         parts = list(text)
@@ -104,7 +110,7 @@ class PieceCodec:
                 choice -= 1
                 end = at + options[choice]
                 piece = chunk[at:end]
-                if not failed[end] and self.stable[(pieces[-1], piece) if pieces else (piece,)]:
+                if not failed[end] and self.stable[f"{pieces[-1]}\0{piece}" if pieces else piece]:
                     pieces.append(piece)
                     taken.append((at, choice))
                     at, choice = end, None
