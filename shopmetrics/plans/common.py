@@ -67,13 +67,13 @@ def english_lines(t: Tables) -> DataFrame:
             .withColumnRenamed("product_category_name_english", "category"))
 
 
-def grocery_rows(t: Tables) -> DataFrame:
-    """Lines of prior grocery orders joined to their order and product (repeated lines once).
+def grocery_rows(t: Tables, eval_sets: tuple[str, ...] = ("prior",)) -> DataFrame:
+    """Lines of prior (or other) grocery orders joined to their order and product (repeated lines once).
 
     The product table has a fixed size, so it is broadcast: the hottest product (a tenth of
     all lines) never concentrates in one join task.
     """
-    orders = t.basket_orders.where(F.col("eval_set") == "prior")
+    orders = t.basket_orders.where(F.col("eval_set").isin(*eval_sets))
     return (t.basket_lines
             .join(orders, "order_id")
             .join(t.grocery_products, "product_id"))

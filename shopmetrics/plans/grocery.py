@@ -12,6 +12,7 @@ from shopmetrics.functions.numeric import ratio, round_even
 from shopmetrics.functions.text import contains_ci
 from shopmetrics.operators.ranking import top_k
 from shopmetrics.plans.common import GROCERY_ROWS_SQL, grocery_rows, stitch_rows
+from shopmetrics.session import saved
 from shopmetrics.sources.tables import Tables
 
 ORGANIC = "organic"
@@ -166,6 +167,25 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY purchases DESC, department, ai
 """
 
 
+def department_aisles(spark: SparkSession, data_dir: str, departments: int = 8) -> DataFrame:
+    """Purchases of every aisle within the best-selling departments, over all orders whose lines are known."""
+    per = grocery_rows(Tables(spark, data_dir), ("prior", "train")).groupBy("department", "aisle").agg(
+        F.count(F.lit(1)).alias("purchases")).transform(saved)
+    best = top_k(per.groupBy("department").agg(F.sum("purchases").alias("total")), departments,
+                 [F.desc("total"), F.asc("department")], "department_rank")
+    return per.join(F.broadcast(best), "department").select("department_rank", "department", "aisle", "purchases")
+
+
+DEPARTMENT_AISLES_SQL = """
+WITH g AS (SELECT p.department, p.aisle FROM (SELECT DISTINCT * FROM basket_lines) l
+           JOIN basket_orders o ON o.order_id = l.order_id AND o.eval_set IN ('prior', 'train')
+           JOIN grocery_products p ON p.product_id = l.product_id),
+d AS (SELECT department, row_number() OVER (ORDER BY count(*) DESC, department)::INTEGER AS department_rank FROM g GROUP BY 1)
+SELECT d.department_rank, department, g.aisle, count(*)::BIGINT AS purchases FROM g JOIN d USING (department)
+WHERE department_rank <= 8 GROUP BY ALL
+"""
+
+
 def high_reorder(spark: SparkSession, data_dir: str, min_purchases: int = 100, limit: int = 15) -> DataFrame:
     """Highest reorder rates among names purchased at least ``min_purchases`` times."""
     per = _per_name(Tables(spark, data_dir)).where(F.col("purchases") >= min_purchases)

@@ -142,6 +142,16 @@ FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1
 """
 
 
+def payment_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of payments per payment type; an order paid in several parts counts each of them."""
+    return Tables(spark, data_dir).payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments"))
+
+
+PAYMENT_TYPE_ROWS_SQL = """
+SELECT payment_type, count(*)::BIGINT AS payments FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY 1
+"""
+
+
 def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per order status."""
     t = Tables(spark, data_dir)

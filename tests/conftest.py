@@ -44,6 +44,8 @@ def duck(sf001):
 
 
 def _norm(v):
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "item") and not hasattr(v, "__len__"):
         v = v.item()
     if isinstance(v, float):

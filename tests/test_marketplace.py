@@ -11,6 +11,7 @@ CASES = [
     (m.monthly_sales, m.MONTHLY_SALES_SQL, ["month"]),
     (m.weekday_sales, m.WEEKDAY_SALES_SQL, ["weekday"]),
     (m.payment_methods, m.PAYMENT_METHODS_SQL, ["payment_type"]),
+    (m.payment_type_rows, m.PAYMENT_TYPE_ROWS_SQL, ["payment_type"]),
     (m.order_status, m.ORDER_STATUS_SQL, ["order_status"]),
     (m.state_kpis, m.STATE_KPIS_SQL, ["customer_state"]),
     (m.delivered_revenue_by_place, m.DELIVERED_REVENUE_BY_PLACE_SQL, ["level", "rank"]),
