@@ -5,7 +5,7 @@ table) moves every row into one task. The operators here compute the same values
 range partitioning instead:
 
 1. range-partition the rows on the sort key (Spark samples the key to balance partitions),
-2. number / sum rows within each range partition,
+2. number the rows within each sorted range partition, which needs no further shuffle, or sum them in a window,
 3. add the total of all earlier partitions, taken from a table with one row per partition.
 
 Step 3 joins a table whose size is the number of partitions, so it is broadcast safely.
@@ -24,9 +24,27 @@ def _order_cols(order_by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def running_within_partitions(df: DataFrame, order_by: list, weights: list, partitions: int) -> DataFrame:
+    """Rows in sorted range partitions, with _pid and, for each weight number i, _w{i} and its running sum _in{i} within the
+    partition. A weight of None counts rows: their places in the sorted partition are read off, so counts take one shuffle."""
+    order_cols = _order_cols(order_by)
+    staged = df
+    for i, weight in enumerate(weights):
+        staged = staged.withColumn(f"_w{i}", F.lit(1) if weight is None else F.col(weight) if isinstance(weight, str) else weight)
+    # The id holds the partition in its upper bits and the row's place in the lower 33.
+    staged = staged.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols).withColumn(
+        "_id", F.monotonically_increasing_id())
+    staged = staged.withColumn("_pid", F.shiftright("_id", 33).cast("int")).withColumn(
+        "_place", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_id")
+    frame = Window.partitionBy("_pid").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    for i, weight in enumerate(weights):
+        staged = staged.withColumn(f"_in{i}", F.col("_place") if weight is None else F.sum(f"_w{i}").over(frame))
+    return staged.drop("_place")
+
+
 def global_running(df: DataFrame, order_by: list, sums: dict, partitions: int | None = None) -> DataFrame:
     """For each ``name -> weight`` in ``sums`` add ``name`` = running sum of weight in ``order_by``
-    order (inclusive of the row) and ``name + '_total'`` = its sum over all rows.
+    order (inclusive of the row) and ``name + '_total'`` = its sum over all rows. A weight of None counts rows.
 
     ``order_by`` must be a total order (add a unique tie key) for a deterministic result.
     The range-partitioned rows with their in-partition sums are checkpointed to the shared
@@ -37,14 +55,7 @@ def global_running(df: DataFrame, order_by: list, sums: dict, partitions: int |
     spark = df.sparkSession
     work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _order_cols(order_by)
-    frame = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    staged = df
-    for i, weight in enumerate(sums.values()):
-        staged = staged.withColumn(f"_w{i}", F.col(weight) if isinstance(weight, str) else weight)
-    staged = staged.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id())
-    for i in range(len(sums)):
-        staged = staged.withColumn(f"_in{i}", F.sum(f"_w{i}").over(frame))
+    staged = running_within_partitions(df, order_by, list(sums.values()), parts)
     within = staged.checkpoint(eager=True)
     # One row per range partition: its totals, then the totals of all earlier partitions.
     offsets = within.groupBy("_pid").agg(*[F.sum(f"_w{i}").alias(f"_pt{i}") for i in range(len(sums))])
@@ -65,7 +76,7 @@ def global_cumsum(df: DataFrame, order_by: list, weight: str | Column | None = N
                   out: str = "cum", total: str = "total", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = running sum of ``weight`` (1 per row if None) in ``order_by`` order and
     ``total`` = the sum over all rows (see ``global_running``)."""
-    res = global_running(df, order_by, {out: F.lit(1) if weight is None else weight}, partitions)
+    res = global_running(df, order_by, {out: weight}, partitions)
     return res.withColumnRenamed(f"{out}_total", total)
 
 

@@ -3,6 +3,7 @@ broadcast, and column pruning / filter push-down reaching the Parquet scans."""
 
 import pytest
 
+from shopmetrics.operators.ranking import running_within_partitions
 from shopmetrics.plans import customers, delivery, grocery, marketplace, sellers
 from shopmetrics.sources.tables import Tables
 
@@ -49,3 +50,8 @@ def test_basket_lines_are_shuffled_once_for_repeats_and_orders(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_global_ranks_take_one_shuffle(spark):
+    rows = running_within_partitions(spark.range(1000).selectExpr("id % 7 AS v", "id"), ["v", "id"], [None], 4)
+    assert plan_of(rows).count("Exchange") == 1
