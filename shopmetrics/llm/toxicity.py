@@ -1,19 +1,18 @@
 """Toxicity scores by weak supervision.
 
-1. Terms that mark toxic documents are mined from a bounded sample of labelled documents: words and word
+1. Terms that mark toxic documents are counted per language over all labelled ones: words and word
    beginnings that are far more frequent in toxic ones. Beginnings also catch inflected forms and compounds.
-2. The terms are dealt to many small lexicon voters, and pattern voters look at the form of the text. A
-   label model estimates the voters' accuracies and correlations from how they agree. The annotators' label is
-   one more vote that may be wrong.
-3. A linear classifier over the terms and patterns is trained on the model's posterior labels. It scores
-   every document.
+2. The terms are dealt to many small lexicon voters, and pattern voters look at the form of the text. They vote on every
+   document. A label model estimates their accuracies and correlations from how they agree. The annotators' label, where
+   there is one, is one more vote that may be wrong.
+3. A linear classifier over the terms and patterns is trained on the model's posterior labels of a bounded sample of
+   labelled documents. It scores every document.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,15 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from shopmetrics.llm.common import read_table
+from shopmetrics.llm.common import counted, read_table, saved
 from shopmetrics.llm.label_model import fit_label_model
 
 WORD = re.compile(r"[^\W\d_]+")
 SHOUT = re.compile(r"\b[A-ZÀ-ÖØ-Þ]{2,}[.,]?!!")
 BEGINNINGS = (4, 6)
 LEXICON_VOTERS = 8
-# Common English insults; they vote even where no labelled document has them.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown")
+LEAST_DOCUMENTS = 4  # toxic ones of a language that a term has to mark
+TIMES_MORE = 15  # how much more frequent it has to be among them than among others
 
 
 def terms_of(text: str) -> set[str]:
@@ -48,7 +47,7 @@ def patterns_of(text: str) -> tuple[bool, bool]:
 class ToxicityModel:
     """Log-odds of toxic: bias plus the weights of the terms and patterns that a text has."""
     bias: float = -3.0
-    terms: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 4.0))
+    terms: dict[str, float] = field(default_factory=dict)
     patterns: tuple[float, float] = (0.0, 0.0)
 
     def score(self, text: str) -> float:
@@ -57,45 +56,82 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def marking_terms(texts: list[set[str]], toxic: list[bool], most: int) -> list[str]:
-    """Terms whose share among toxic texts exceeds that among others by far more than chance allows."""
-    counts = Counter(t for terms, is_toxic in zip(texts, toxic) if is_toxic for t in terms)
-    others = Counter(t for terms, is_toxic in zip(texts, toxic) if not is_toxic for t in terms if t in counts)
-    n_toxic, n_others = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
-    ranked = []
-    for term, n in counts.items():
-        share, base = n / n_toxic, (others[term] + 0.5) / n_others
-        distance = (share - base) / math.sqrt(base / n_toxic + share / n_toxic)
-        if n >= max(4, 0.02 * n_toxic) and share > 8 * base and distance > 1.9:
-            ranked.append((-distance, term))
-    return [term for _, term in sorted(ranked)[:most]]
-
-
-def train_toxicity(labelled: list[tuple[str, int]], most_terms: int = 500) -> ToxicityModel:
-    """Fit on (text, toxic) rows. Without toxic and other rows to learn from, the model of plain insults is
-    returned."""
-    texts, toxic = [terms_of(text) for text, _ in labelled], [bool(t) for _, t in labelled]
-    if len(set(toxic)) < 2:
+def marking_terms(labelled: DataFrame, most: int) -> list[str]:
+    """Terms whose share among a language's toxic texts exceeds that among its others by far more than chance allows, the
+    clearest first. ``labelled`` holds lang, toxic and terms."""
+    toxic = F.count_if("toxic").cast("double")
+    sizes = labelled.groupBy("lang").agg(toxic.alias("n_toxic"), (F.count(F.lit(1)) - toxic).alias("n_others"))
+    counts = labelled.select("lang", "toxic", F.explode("terms").alias("term")).groupBy("lang", "term").agg(
+        toxic.alias("n"), (F.count(F.lit(1)) - toxic).alias("others")).where(F.col("n") >= LEAST_DOCUMENTS)
+    shares = counts.join(sizes, counts["lang"].eqNullSafe(sizes["lang"])).select(
+        "term", "n_toxic", (F.col("n") / F.col("n_toxic")).alias("share"),
+        ((F.col("others") + 0.5) / F.greatest("n_others", F.lit(1.0))).alias("base"))
+    distance = (F.col("share") - F.col("base")) / F.sqrt((F.col("base") + F.col("share")) / F.col("n_toxic"))
+    clear = shares.withColumn("distance", distance).where((F.col("share") > TIMES_MORE * F.col("base")) & (F.col("distance") > 1.9))
+    best = clear.groupBy("term").agg(F.max("distance").alias("distance")).orderBy(F.desc("distance"), "term").limit(most)
+    return [r.term for r in best.collect()]
+
+
+class Voters:
+    """Lexicon voters over shares of the terms, and one voter per pattern. A voter without a mark abstains; only a text
+    without any term gets a vote against."""
+
+    def __init__(self, terms: list[str]):
+        self.terms = {term: k for k, term in enumerate(terms)}
+
+    def votes(self, found: set[str], patterns: tuple[bool, bool]) -> tuple[int, ...]:
+        places = [self.terms[t] for t in found & self.terms.keys()]
+        lexicons = {k % LEXICON_VOTERS for k in places}
+        return (*(int(k in lexicons) for k in range(LEXICON_VOTERS)), *map(int, patterns), 0 if places else -1)
+
+
+def _count_votes(docs: DataFrame, labels: DataFrame, voters: Voters) -> dict[tuple[int, ...], int]:
+    """How often each combination of votes occurs among all documents. The label comes last, 0 where there is none."""
+    @pandas_udf("array<int>")
+    def vote(texts: pd.Series) -> pd.Series:
+        return pd.Series([voters.votes(terms_of(t or ""), patterns_of(t or "")) for t in texts], dtype=object)
+
+    votes = docs.select("doc_id", vote("text").alias("votes")).join(labels, "doc_id", "left")
+    label = F.when(F.col("toxic"), 1).when(~F.col("toxic"), -1).otherwise(0)
+    counts = votes.groupBy("votes", label.alias("label")).count()  # bounded by the number of voters
+    return {(*r["votes"], r["label"]): r["count"] for r in counts.collect()}
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_terms: int = 2000, most_rows: int = 6000) -> ToxicityModel:
+    """Fit on documents (doc_id, text, lang) and the labels (doc_id, toxic) of some of them.
+
+    The classifier is fitted on at most ``most_rows`` labelled documents, chosen by a hash of their id; everything else
+    covers all rows. Null labels don't count, of several labels of an id the highest does. Without toxic and other rows to learn
+    from, every text gets the same low score."""
+    known = saved(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
+        (F.max("toxic") > 0).alias("toxic")))
+
+    @pandas_udf("array<string>")
+    def terms_in(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(terms_of(t or "")) for t in texts], dtype=object)
+
+    @pandas_udf("array<boolean>")
+    def patterns_in(texts: pd.Series) -> pd.Series:
+        return pd.Series([patterns_of(t or "") for t in texts], dtype=object)
+
+    labelled = saved(docs.select("doc_id", "text", "lang").join(counted(known), "doc_id").select(
+        "doc_id", "lang", "toxic", terms_in("text").alias("terms"), patterns_in("text").alias("patterns")))
+    terms = marking_terms(labelled, most_terms)
+    if not terms or not labelled.where("NOT toxic").head(1):
         return ToxicityModel()
-    terms = marking_terms(texts, toxic, most_terms)
-    terms += [t for t in INSULTS if t not in set(terms)]
-    index = {t: k for k, t in enumerate(terms)}
-    has = np.zeros((len(texts), len(terms) + 2), np.float32)
-    for row, (words, (text, _)) in enumerate(zip(texts, labelled)):
-        has[row, [index[t] for t in words & index.keys()]] = 1
-        has[row, len(terms):] = patterns_of(text)
-
-    lexicons = [has[:, k:len(terms):LEXICON_VOTERS].any(axis=1) for k in range(LEXICON_VOTERS)]
-    insults = has[:, [index[t] for t in INSULTS]].any(axis=1)
-    # A voter without a mark abstains; only a text without any is a vote against.
-    votes = np.stack([*(np.where(v, 1, 0) for v in (*lexicons, insults)),
-                      *(np.where(has[:, len(terms) + k] > 0, 1, 0) for k in range(2)),
-                      np.where(has[:, :len(terms)].any(axis=1), 0, -1), np.where(toxic, 1, -1)], axis=1)
-    combinations = [tuple(v) for v in votes.tolist()]
-    model = fit_label_model(dict(Counter(combinations)), prior=min(0.5, max(0.01, sum(toxic) / len(toxic))))
-    posterior = {v: model.probability(v) for v in set(combinations)}
-    target = np.array([posterior[v] for v in combinations], np.float32)
-
+    voters = Voters(terms)
+    counts = _count_votes(docs, known, voters)
+    labelled_votes = {toxic: sum(n for votes, n in counts.items() if votes[-1] == toxic) for toxic in (1, -1)}
+    prior = labelled_votes[1] / max(1, sum(labelled_votes.values()))
+    model = fit_label_model(counts, prior=min(0.5, max(0.01, prior)))
+    marks = F.array_intersect("terms", F.array(*map(F.lit, terms)))
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("toxic", "patterns", marks.alias("terms")).collect()
+    has = np.zeros((len(sample), len(terms) + 2), np.float32)
+    target = np.zeros(len(sample), np.float32)
+    for row, (toxic, patterns, found) in enumerate(sample):
+        has[row, [voters.terms[t] for t in found]] = 1
+        has[row, len(terms):] = patterns
+        target[row] = model.probability((*voters.votes(set(found), tuple(patterns)), 1 if toxic else -1))
     weights, bias = _fit_linear(has, target)
     return ToxicityModel(bias, {t: float(w) for t, w in zip(terms, weights) if w}, tuple(map(float, weights[-2:])))
 
@@ -115,14 +151,6 @@ def _fit_linear(has: np.ndarray, target: np.ndarray, ridge: float = 0.1, rounds:
     return weights[:-1], float(weights[-1])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, most_chars: int = 20_000) -> DataFrame:
-    """(text, toxic) of at most ``most_rows`` labelled documents, chosen by a hash of their id, so that the sample
-    doesn't depend on the order of rows. Texts longer than ``most_chars`` aren't used for training."""
-    known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    return docs.filter(F.length("text") <= most_chars).select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
-
-
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score of every document row. Null and empty texts get the score of a text without any marks."""
     @pandas_udf("double")
@@ -136,7 +164,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document. Every third document, by a checksum of its id, is held out from training."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    sample = labelled_sample(docs, read_table(spark, data_dir, "labels").filter(~held_out))
-    model = train_toxicity([(r.text, r.toxic) for r in sample.collect()])
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
     return toxicity_scores(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
