@@ -125,7 +125,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_terms: int = 2000, m
     prior = labelled_votes[1] / max(1, sum(labelled_votes.values()))
     model = fit_label_model(counts, prior=min(0.5, max(0.01, prior)))
     marks = F.array_intersect("terms", F.array(*map(F.lit, terms)))
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("toxic", "patterns", marks.alias("terms")).collect()
+    # The share of all hashes that holds about most_rows comes first, so that few more rows than these ever reach the driver.
+    places = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    share = min(1.0, 1.1 * most_rows / labelled.count())
+    sample = labelled.select("doc_id", "toxic", "patterns", marks.alias("terms")).where(places < int(share * (1 << 30))).orderBy(
+        places, "doc_id").limit(most_rows).select("toxic", "patterns", "terms").collect()
     has = np.zeros((len(sample), len(terms) + 2), np.float32)
     target = np.zeros(len(sample), np.float32)
     for row, (toxic, patterns, found) in enumerate(sample):
