@@ -158,17 +158,17 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _shared_model(docs: DataFrame, model_path: str) -> Broadcast:
+def shared_model(spark: SparkSession, model_path: str) -> Broadcast:
     """The model file, half a megabyte for 32,000 pieces, read once and sent along."""
     with open(model_path, "rb") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Token ids of every document row: doc_id, ids array<int>, without begin or end marks.
 
     Null and empty texts have no ids. Other columns are left out; repeated rows are encoded each; an empty table gives no rows."""
-    model = _shared_model(docs, model_path)
+    model = shared_model(docs.sparkSession, model_path)
 
     @pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
@@ -180,7 +180,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, ids as decimal numbers joined by commas, and the text that they decode to. Otherwise as encode_documents."""
-    model = _shared_model(docs, model_path)
+    model = shared_model(docs.sparkSession, model_path)
 
     @pandas_udf("ids string, text string")
     def there_and_back(texts: pd.Series) -> pd.DataFrame:
