@@ -30,6 +30,7 @@ from pyspark.sql.types import StringType
 from shopmetrics.llm.common import SPACE_CHARS, SPACES, read_table, saved
 
 SEGMENT_WORDS = 1_000_000
+BUCKET_BYTES = 6_000_000  # of text, about a million words, whose probes meet in one task
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LAST_ID = 2**63 - 1  # documents without an id come after all others
 
@@ -103,15 +104,16 @@ def _unpacked(packed: pd.DataFrame, **kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(packed[name]), kind) for name, kind in kinds.items()]
 
 
-def _compared(sent: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Spans per document: those settled before, and what ``compare`` finds in the rest of each bucket."""
+def _compared(sent: DataFrame, buckets: int, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Spans per document: those settled before, and what ``compare`` finds in the rest of each bucket. There are as many
+    tasks as buckets, so what a task reads doesn't grow with the corpus."""
     def meet(packed: pd.DataFrame) -> pd.DataFrame:
         rows, start, end = _unpacked(packed[packed["settled"]], rows=np.int64, at=np.int32, hashes=np.int32)
         before = pd.DataFrame({"row": rows, "start": start, "end": end})
         rest = packed[~packed["settled"]]
         return pd.concat([before, compare(rest)]) if len(rest) else before
 
-    spans = saved(sent.groupBy("bucket").applyInPandas(meet, SPANS))
+    spans = saved(sent.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(meet, SPANS))
     by_row = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return saved(by_row.select("row", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
 
@@ -144,7 +146,7 @@ def _block_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         hit = order[np.repeat((sizes > 1) & (np.maximum.reduceat(hashes[order] & 1, starts) > 0), sizes)]
         return _spans(rows[hit], at[hit], block)
 
-    return _compared(docs.select("row", "text").mapInPandas(send, PACKED), compare)
+    return _compared(docs.select("row", "text").mapInPandas(send, PACKED), buckets, compare)
 
 
 def _later_windows(docs: DataFrame, block: int, buckets: int) -> DataFrame:
@@ -185,7 +187,7 @@ def _later_windows(docs: DataFrame, block: int, buckets: int) -> DataFrame:
         order, later, _ = in_order(hashes, ids, at)
         return _spans(rows[order[later]], at[order[later]], 2 * block)
 
-    return _compared(docs.select("row", "id", "text", "starts", "ends").mapInPandas(send, PACKED), compare)
+    return _compared(docs.select("row", "id", "text", "starts", "ends").mapInPandas(send, PACKED), buckets, compare)
 
 
 @pandas_udf(StringType())
@@ -210,11 +212,13 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Null texts have no words, texts shorter than a window stay whole. Rows with the same doc_id and text are
     the same document: they repeat earlier ones alike and not each other. Rows with the same doc_id and
-    different texts are compared by position. Documents without an id come last. ``window`` must be even.
+    different texts are compared by position. Documents without an id come last. Other columns are left out, and an empty
+    table gives no rows. ``window`` must be even.
     """
     if window % 2:
         raise ValueError("the window must have two whole blocks")
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id",
                        F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), text.alias("text"))
