@@ -136,3 +136,11 @@ def test_next_baskets_are_ranked_by_the_saved_model(spark):
     for _, rows in scored.groupby("user_id"):
         ordered = rows.sort_values(["probability", "product_id"], ascending=[False, True])
         assert list(ordered["rank"]) == list(range(1, len(rows) + 1))
+
+
+def test_training_rows_take_no_more_partitions_than_they_need(spark):
+    from shopmetrics.plans.churn_models import _training_rows
+    few = _training_rows(spark.range(500).repartition(8))
+    assert few.rdd.getNumPartitions() == 1 and few.distinct().count() == 500
+    assert _training_rows(spark.range(50_000, numPartitions=8)).rdd.getNumPartitions() == 3
+    assert _training_rows(spark.range(0)).count() == 0
