@@ -55,3 +55,21 @@ def test_basket_lines_are_shuffled_once_for_repeats_and_orders(spark, sf001):
 def test_global_ranks_take_one_shuffle(spark):
     rows = running_within_partitions(spark.range(1000).selectExpr("id % 7 AS v", "id"), ["v", "id"], [None], 4)
     assert plan_of(rows).count("Exchange") == 1
+
+
+def test_shuffles_start_with_partitions_by_table_size(spark, tmp_path):
+    from shopmetrics.session import BYTES_PER_PARTITION, SHUFFLE_PARTITIONS
+    before = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        for name, partitions in (("small", 3), ("large", 40)):
+            (tmp_path / name).mkdir()
+            with open(tmp_path / name / "basket_lines.parquet", "wb") as file:
+                file.truncate(partitions * BYTES_PER_PARTITION)
+        Tables(spark, str(tmp_path / "small"))
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+        Tables(spark, str(tmp_path / "large"))
+        Tables(spark, str(tmp_path / "small"))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before) if before else spark.conf.unset(SHUFFLE_PARTITIONS)
