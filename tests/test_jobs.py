@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -144,3 +146,30 @@ def test_training_rows_take_no_more_partitions_than_they_need(spark):
     assert few.rdd.getNumPartitions() == 1 and few.distinct().count() == 500
     assert _training_rows(spark.range(50_000, numPartitions=8)).rdd.getNumPartitions() == 3
     assert _training_rows(spark.range(0)).count() == 0
+
+
+def test_churn_models_are_fitted_side_by_side(spark, monkeypatch, tmp_path):
+    from pyspark.ml.classification import LogisticRegression
+    from shopmetrics.plans import churn_models as cm
+    all_started = threading.Barrier(len(cm.MODEL_NAMES), timeout=60)
+
+    class Learner(LogisticRegression):
+        def fit(self, rows):
+            all_started.wait()
+            return super().fit(rows)
+
+    class Search:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            return SimpleNamespace(bestModel=learner().fit(rows))
+
+    learner = lambda: Learner(maxIter=2, labelCol="Churn")
+    monkeypatch.setattr(cm, "_classifiers", lambda: {name: learner() for name in cm.MODEL_NAMES if name != "tuned"})
+    monkeypatch.setattr(cm, "CrossValidator", Search)
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    metrics, fitted, _ = cm.train_churn_models(spark, data_dir, str(tmp_path / "run"))
+    assert [name for name, *_ in metrics] == list(fitted) == cm.MODEL_NAMES
+    assert {p.name for p in (tmp_path / "run").iterdir()} == {
+        "pipeline", "logistic", "random_forest", "boosted_trees", "split", "balanced", "encoding"}
