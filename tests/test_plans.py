@@ -73,3 +73,15 @@ def test_shuffles_start_with_partitions_by_table_size(spark, tmp_path):
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, before) if before else spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def test_joined_shuffle_partitions_stay_small(spark, sf001):
+    from shopmetrics.session import JOINED_BYTES
+    before = spark.conf.get(JOINED_BYTES, None)
+    try:
+        for own, expected in ((None, "8m"), ("32m", "32m")):
+            spark.conf.set(JOINED_BYTES, own) if own else spark.conf.unset(JOINED_BYTES)
+            Tables(spark, sf001)
+            assert spark.conf.get(JOINED_BYTES) == expected
+    finally:
+        spark.conf.set(JOINED_BYTES, before) if before else spark.conf.unset(JOINED_BYTES)
