@@ -6,17 +6,18 @@ piece before gives back just these two. If no piece fits, the position is marked
 piece before is taken back and tried shorter. A position fails at most once, as each prefix of a text has one
 valid segmentation.
 
-Pieces hold blanks only at their front, so text is encoded in chunks of blanks and what follows them,
-and frequent chunks are remembered. A vocabulary with other pieces is encoded in one chunk per text.
+Pieces hold blanks only at their front, and many characters never share a piece: letters and full stops, say, or a line
+break and anything. No merge crosses from one to the other, so text is encoded in chunks of blanks and a run of characters
+that may share pieces, and frequent chunks are remembered. A vocabulary with other pieces is encoded in one chunk per text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -51,33 +52,49 @@ class Remembered(dict):
         return value
 
 
+def chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Splits text into blanks and what follows them: a run of characters that pieces connect, directly or through other
+    characters, or one character that stands alone in every piece."""
+    group = {}
+    for piece in pieces:
+        for c in piece if len(piece) > 1 else "":
+            known, joined = group.setdefault(piece[0], {piece[0]}), group.setdefault(c, {c})
+            if known is not joined:
+                small, large = sorted((known, joined), key=len)
+                large |= small
+                group.update(dict.fromkeys(small, large))
+    runs = {id(members): members for members in group.values()}.values()
+    classes = [f"[{re.escape(''.join(sorted(members)))}]+" for members in sorted(runs, key=len, reverse=True)]
+    return re.compile(f"{BLANK}*(?:{'|'.join([*classes, f'[^{BLANK}]'])})|{BLANK}+", re.DOTALL)
+
+
 class PieceCodec:
     """Encoder and decoder for the vocabulary of a serialised model. Expects a model of merge type with byte
     fallback, blanks escaped and one blank put before the text, and no other normalisation."""
 
     def __init__(self, model: bytes):
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.ids, self.scores, self.spelled = {}, {}, {}
+        self.scores, self.written, self.spelled = {}, {}, {}
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         for i in range(vocabulary.vocab_size()):
-            piece = vocabulary.id_to_piece(i)
+            piece, number = vocabulary.id_to_piece(i), b"%d" % i
             if vocabulary.is_control(i):
-                self.spelled[i] = b""
+                self.spelled[number] = b""
             elif vocabulary.is_unknown(i):
-                self.spelled[i] = " ⁇ ".encode()
+                self.spelled[number] = " ⁇ ".encode()
             elif vocabulary.is_byte(i):
-                self.spelled[i] = bytes([self.byte_ids.index(i)])
+                self.spelled[number] = bytes([self.byte_ids.index(i)])
             else:
-                self.spelled[i] = piece.replace(BLANK, " ").encode()
-                self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
-        self.longest = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.longest.add_word(piece, len(piece))
-        self.longest.make_automaton()
-        self.by_chunk = all(BLANK not in piece.lstrip(BLANK) for piece in self.ids)
+                self.spelled[number] = piece.replace(BLANK, " ").encode()
+                self.written[piece], self.scores[piece] = number, vocabulary.get_score(i)
+        self.most_characters = max(map(len, self.written))
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.written), None)
+                        for piece in self.written}
+        by_chunk = all(BLANK not in piece.lstrip(BLANK) for piece in self.written)
+        self.chunks = chunk_pattern([piece.lstrip(BLANK) for piece in self.written]) if by_chunk else None
         self.stable = Remembered(self.is_stable, 64 << 20)
-        self.encoded = Remembered(lambda chunk: ",".join(map(str, self.chunk_ids(chunk))).encode(), 48 << 20)
-        self.decoded = Remembered(lambda ids: b"".join([self.spelled[int(i)] for i in ids.split(b",")]), 32 << 20)
+        self.encoded = Remembered(self.chunk_ids, 48 << 20)
+        self.decoded = Remembered(lambda ids: b"".join(map(self.spelled.__getitem__, ids.split(b","))), 32 << 20)
 
     def is_stable(self, pieces: str) -> bool:
         """Whether merging gives back one piece, or two with a zero character between."""
@@ -87,65 +104,55 @@ class PieceCodec:
 
     def merged(self, text: str) -> list[str]:
         """Segmentation by merging, for the few characters of one or two pieces."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(parts[k] + parts[k + 1], float("-inf")), -k) for k in range(len(parts) - 1))
-            if score == float("-inf"):
-                break
-            parts[-at:2 - at] = ["".join(parts[-at:2 - at])]
+        parts, score = list(text), self.scores.get
+        never = float("-inf")
+        gains = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > never:
+            at = gains.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], never)
         return parts
 
+    def longest(self, chunk: str, at: int) -> str:
+        """The longest piece that starts here, or a character outside the vocabulary."""
+        for end in range(min(len(chunk), at + self.most_characters), at + 1, -1):
+            if chunk[at:end] in self.written:
+                return chunk[at:end]
+        return chunk[at:at + 1]
+
     def segmented(self, chunk: str) -> list[str]:
         """Segmentation by backtracking. Characters outside the vocabulary stand alone."""
-        n = len(chunk)
-        lengths: list[list[int]] = [[] for _ in range(n)]
-        for end, length in self.longest.iter(chunk):
-            lengths[end - length + 1].append(length)
-        failed, taken, pieces, at = bytearray(n + 1), [], [], 0
-        choice = None
-        while at < n:
-            options = lengths[at] or [1]
-            choice = len(options) if choice is None else choice
-            while choice:
-                choice -= 1
-                end = at + options[choice]
-                piece = chunk[at:end]
-                if not failed[end] and self.stable[f"{pieces[-1]}\0{piece}" if pieces else piece]:
-                    pieces.append(piece)
-                    taken.append((at, choice))
-                    at, choice = end, None
-                    break
+        failed, pieces, at = set(), [], 0
+        piece = self.longest(chunk, at)
+        while at < len(chunk):
+            while piece and (at + len(piece) in failed or not self.stable[f"{pieces[-1]}\0{piece}" if pieces else piece]):
+                piece = self.shorter.get(piece)
+            if piece:
+                pieces.append(piece)
+                at += len(piece)
+                piece = self.longest(chunk, at)
             else:
-                failed[at] = 1
-                pieces.pop()
-                at, choice = taken.pop()
+                failed.add(at)
+                last = pieces.pop()
+                at -= len(last)
+                piece = self.shorter.get(last)
         return pieces
 
-    def chunk_ids(self, chunk: str) -> list[int]:
-        ids = []
-        for piece in self.segmented(chunk):
-            known = self.ids.get(piece)
-            ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
-        return ids
+    def chunk_ids(self, chunk: str) -> bytes:
+        """Ids as decimal numbers joined by commas. Characters outside the vocabulary give one id per byte."""
+        return b",".join([self.written.get(piece) or b",".join([b"%d" % self.byte_ids[b] for b in piece.encode()])
+                          for piece in self.segmented(chunk)])
 
     def encode(self, text: str) -> list[bytes]:
         """Ids of a text as decimal numbers joined by commas, one string per chunk."""
         if not text:
             return []
-        chunks = (BLANK + text.replace(" ", BLANK)).split(BLANK)[1:]
-        if not self.by_chunk:
-            chunks = [BLANK + BLANK.join(chunks)]
-        elif "" in chunks:
-            whole, blanks = [], BLANK
-            for k, chunk in enumerate(chunks, 1):
-                if chunk or k == len(chunks):
-                    whole.append(blanks + chunk)
-                    blanks = BLANK
-                else:
-                    blanks += BLANK
-            chunks = whole
-        else:
-            chunks = [BLANK + chunk for chunk in chunks]
+        text = BLANK + text.replace(" ", BLANK)
+        chunks = self.chunks.findall(text) if self.chunks else [text]
         return list(map(self.encoded.__getitem__, chunks))
 
     def decode(self, ids: list[bytes]) -> str:
