@@ -19,11 +19,11 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
 from shopmetrics.llm.common import read_table
@@ -177,10 +177,12 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     Null and empty texts have no ids. Other columns are left out; repeated rows are encoded each; an empty table gives no rows."""
     model = shared_model(docs.sparkSession, model_path)
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pd.Series([np.fromstring(b",".join(codec.encode(text or "")), np.int32, sep=",") for text in texts], dtype=object)
+        ids = [np.fromstring(b",".join(codec.encode(text.as_py() or "")), np.int32, sep=",") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     return docs.select("doc_id", encode(F.col("text")).alias("ids"))
 
@@ -189,14 +191,15 @@ def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, ids as decimal numbers joined by commas, and the text that they decode to. Otherwise as encode_documents."""
     model = shared_model(docs.sparkSession, model_path)
 
-    @pandas_udf("ids string, text string")
-    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+    @arrow_udf("ids string, text string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        rows = []
+        ids, decoded = [], []
         for text in texts:
-            ids = codec.encode(text or "")
-            rows.append((b",".join(ids).decode(), codec.decode(ids)))
-        return pd.DataFrame(rows, columns=["ids", "text"])
+            encoded = codec.encode(text.as_py() or "")
+            ids.append(b",".join(encoded))
+            decoded.append(codec.decode(encoded))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()).cast(pa.string()), pa.array(decoded, pa.string())], ["ids", "text"])
 
     return docs.select("doc_id", there_and_back(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
