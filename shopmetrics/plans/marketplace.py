@@ -267,14 +267,16 @@ def approx_buyers_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.00
     """Orders (exact) and approximate distinct persons per purchase month.
 
     HyperLogLog++ sketches merge map-side, so a month of any size costs one small sketch per
-    task; ``rsd`` = 0.005 keeps the relative error well inside 2%.
+    task; ``rsd`` = 0.005 keeps the relative error well inside 2%. Orders are counted apart: beside
+    an exact distinct count, Spark would keep a sketch of 52 KB for every order.
     """
     t = Tables(spark, data_dir)
-    return (t.orders.select("order_id", "customer_id", "order_purchase_timestamp")
-            .join(t.buyers.select("customer_id", "customer_unique_id"), "customer_id")
-            .groupBy(month_key("order_purchase_timestamp").alias("month"))
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.approx_count_distinct("customer_unique_id", rsd).alias("buyers")))
+    per_month = (t.orders.select("order_id", "customer_id", month_key("order_purchase_timestamp").alias("month"))
+                 .join(t.buyers.select("customer_id", "customer_unique_id"), "customer_id").groupBy("month"))
+    orders = per_month.agg(F.count_distinct("order_id").alias("orders"))
+    buyers = per_month.agg(F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
+    return (orders.unionByName(buyers, allowMissingColumns=True).groupBy("month")
+            .agg(F.max("orders").alias("orders"), F.max("buyers").alias("buyers")))
 
 
 __all__ = ["executive_kpis", "kpi_list", "monthly_sales", "weekday_sales", "payment_methods", "order_status",

@@ -23,3 +23,11 @@ CASES = [
 @pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf001, fn, sql, key):
     assert_frames_match(fn(spark, sf001), duck.execute(sql).df(), key)
+
+
+def test_approximate_buyers_are_near_the_exact_count(spark, duck, sf001):
+    exact = duck.execute("""SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(DISTINCT order_id) AS orders,
+                                   count(DISTINCT customer_unique_id) AS buyers
+                            FROM shop_orders JOIN shop_buyers USING (customer_id) GROUP BY 1""").df().set_index("month")
+    got = m.approx_buyers_by_month(spark, sf001).toPandas().set_index("month").loc[exact.index]
+    assert (got.orders == exact.orders).all() and ((got.buyers - exact.buyers).abs() <= 0.02 * exact.buyers).all()

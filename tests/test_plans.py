@@ -75,6 +75,12 @@ def test_shuffles_start_with_partitions_by_table_size(spark, tmp_path):
         spark.conf.set(SHUFFLE_PARTITIONS, before) if before else spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
+def test_buyers_are_sketched_per_month_and_not_per_order(spark, sf001):
+    sketches = [line for line in plan_of(marketplace.approx_buyers_by_month(spark, sf001)).splitlines()
+                if "approx_count_distinct(" in line]
+    assert sketches and not any("order_id" in line.split("functions=")[0] for line in sketches)
+
+
 def test_joined_shuffle_partitions_stay_small(spark, sf001):
     from shopmetrics.session import JOINED_BYTES
     before = spark.conf.get(JOINED_BYTES, None)
