@@ -91,3 +91,15 @@ def test_joined_shuffle_partitions_stay_small(spark, sf001):
             assert spark.conf.get(JOINED_BYTES) == expected
     finally:
         spark.conf.set(JOINED_BYTES, before) if before else spark.conf.unset(JOINED_BYTES)
+
+
+def test_tasks_read_small_parts_of_large_files(spark, sf001):
+    from shopmetrics.session import SCANNED_BYTES
+    before = spark.conf.get(SCANNED_BYTES, None)
+    try:
+        for own, expected in ((None, "16m"), ("64m", "64m")):
+            spark.conf.set(SCANNED_BYTES, own) if own else spark.conf.unset(SCANNED_BYTES)
+            Tables(spark, sf001)
+            assert spark.conf.get(SCANNED_BYTES) == expected
+    finally:
+        spark.conf.set(SCANNED_BYTES, before) if before else spark.conf.unset(SCANNED_BYTES)
